@@ -35,13 +35,19 @@ def _numbering(key_names: Sequence[str]):
             if n == 0:
                 continue
             starts = np.zeros(n, dtype=bool)
-            if n > 1:
-                for name in key_names:
-                    col = batch.column(name)
-                    neq = pc.not_equal(col.slice(1), col.slice(0, n - 1))
+            loose = np.zeros(n, dtype=bool)
+            for name in key_names:
+                col = batch.column(name)
+                loose |= col.is_null().to_numpy(zero_copy_only=False)
+                if n > 1:
+                    neq = pc.fill_null(pc.not_equal(col.slice(1), col.slice(0, n - 1)), True)
                     starts[1:] |= neq.to_numpy(zero_copy_only=False)
+            # A row with a NULL key part never shares a key: it starts a run of its own.
+            starts |= loose
+            if n > 1:
+                starts[1:] |= loose[:-1]
             first_key = tuple(batch.column(k)[0].as_py() for k in key_names)
-            starts[0] = prev_key is None or first_key != prev_key
+            starts[0] = prev_key is None or first_key != prev_key or bool(loose[0]) or None in prev_key
             idx = np.arange(n, dtype=np.int64)
             start_idx = np.maximum.accumulate(np.where(starts, idx, -1))
             pos = np.where(start_idx >= 0, idx - start_idx + 1, idx + 1 + prev_pos)
@@ -64,11 +70,7 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     ``order`` must be a total order up to rows that are copies of each other.
     """
     keys = list(keys)
-    has_key = F.lit(True)
-    for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    loose = df.where(~has_key).withColumn(out, F.lit(1))
-    keyed = df.where(has_key)
+    keyed = df
     sort = [F.col(k).asc() for k in keys] + list(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = keyed.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
@@ -96,7 +98,7 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
                        F.col("_prev_through").alias("_off")))
     numbered = (local.join(F.broadcast(offsets), [*keys, _PID], "left")
                 .withColumn(out, (F.col(_POS) + F.coalesce(F.col("_off"), F.lit(0))).cast("int")))
-    return numbered.select(*df.columns, out).unionByName(loose.select(*df.columns, out))
+    return numbered.select(*df.columns, out)
 
 
 def number_occurrences_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

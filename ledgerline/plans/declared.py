@@ -25,8 +25,15 @@ def filled_declarations(rows: DataFrame, columns=HEADER_COLUMNS,
 
 
 def declaration_period(rows: DataFrame) -> DataFrame:
-    """The audit period from the whole extract (every country, repeats included)."""
-    dated = filled_declarations(rows.select("source_file", "row_no", "entry_date"), ("entry_date",))
+    """The audit period from the whole extract (every country, repeats included).
+
+    The period is defined on filled-down entry dates, but filling down only
+    copies a value to the rows below it: the set of dates present is the same
+    before and after the fill. First and last day of the latest month are
+    therefore read straight from the raw column, with no window and no shuffle
+    beyond a one-row-per-month aggregate.
+    """
+    dated = rows.select(day_first_date("entry_date").alias("entry_day"))
     return latest_month_period(dated, "entry_day")
 
 

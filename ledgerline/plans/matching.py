@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.parse import plain_decimal, rounded_quantity, truncated_quantity
 from ledgerline.functions.text import normalize_product
 from ledgerline.operators.occurrence import number_occurrences
+from ledgerline.operators.stage import materialize
 from ledgerline.plans.declared import FILLED_SQL, filled_declarations, in_period_declarations, map_origin
 from ledgerline.plans.dimensions import audited_invoice_lines, product_sql
 from ledgerline.plans.invoices import DECLARED_INVOICES_SQL, declared_invoice_lines
@@ -39,14 +40,17 @@ def invoice_lines_to_pair(lines: DataFrame, rows: DataFrame) -> DataFrame:
             .withColumn("_tiebreak", F.xxhash64(*lines.columns)))
 
 
-def pair_lines(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
+def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = True) -> DataFrame:
     """Full outer pairing by key and occurrence.
 
     Declared rows sort by mapped origin, rounded quantity (nulls last), then file
     and row; invoice rows by origin, truncated quantity (nulls last), then line
     number. Returns the key, ``occurrence`` and every column of both sides,
-    prefixed ``dec_`` and ``inv_``.
+    prefixed ``dec_`` and ``inv_``. With ``stage_inputs`` both sides are first
+    written to the work folder, since numbering reads each of them twice.
     """
+    if stage_inputs:
+        declared, invoiced = materialize(declared, "declared"), materialize(invoiced, "invoiced")
     dec = number_occurrences(declared, KEY, [
         F.col("origin").asc_nulls_last(), F.col("pair_qty").asc_nulls_last(),
         F.col("source_file").asc(), F.col("row_no").asc()])
