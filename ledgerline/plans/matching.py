@@ -40,7 +40,8 @@ def invoice_lines_to_pair(lines: DataFrame, rows: DataFrame) -> DataFrame:
             .withColumn("_tiebreak", F.xxhash64(*lines.columns)))
 
 
-def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = True) -> DataFrame:
+def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = True,
+               keys: list[str] = KEY) -> DataFrame:
     """Full outer pairing by key and occurrence.
 
     Declared rows sort by mapped origin, rounded quantity (nulls last), then file
@@ -51,23 +52,23 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
     """
     if stage_inputs:
         declared, invoiced = materialize(declared, "declared"), materialize(invoiced, "invoiced")
-    dec = number_occurrences(declared, KEY, [
+    dec = number_occurrences(declared, keys, [
         F.col("origin").asc_nulls_last(), F.col("pair_qty").asc_nulls_last(),
         F.col("source_file").asc(), F.col("row_no").asc()])
-    inv = number_occurrences(invoiced, KEY, [
+    inv = number_occurrences(invoiced, keys, [
         F.col("origin").asc_nulls_last(), F.col("pair_qty").asc_nulls_last(),
         F.col("line_no").asc(), F.col("_tiebreak").asc()])
-    dec = dec.select(*KEY, "occurrence", *[F.col(c).alias(f"dec_{c}") for c in dec.columns
-                                           if c not in KEY and c != "occurrence"],
+    dec = dec.select(*keys, "occurrence", *[F.col(c).alias(f"dec_{c}") for c in dec.columns
+                                           if c not in keys and c != "occurrence"],
                      F.lit(True).alias("_dec"))
-    inv = inv.select(*KEY, "occurrence", *[F.col(c).alias(f"inv_{c}") for c in inv.columns
-                                           if c not in KEY and c != "occurrence"],
+    inv = inv.select(*keys, "occurrence", *[F.col(c).alias(f"inv_{c}") for c in inv.columns
+                                           if c not in keys and c != "occurrence"],
                      F.lit(True).alias("_inv"))
-    cond = [dec[k] == inv[k] for k in KEY] + [dec["occurrence"] == inv["occurrence"]]
+    cond = [dec[k] == inv[k] for k in keys] + [dec["occurrence"] == inv["occurrence"]]
     joined = dec.join(inv, cond, "full_outer")
-    keys = [F.coalesce(dec[k], inv[k]).alias(k) for k in KEY + ["occurrence"]]
-    rest = [c for c in joined.columns if c not in KEY and c != "occurrence"]
-    return joined.select(*keys, *[F.col(c) for c in rest])
+    key_cols = [F.coalesce(dec[k], inv[k]).alias(k) for k in list(keys) + ["occurrence"]]
+    rest = [c for c in joined.columns if c not in keys and c != "occurrence"]
+    return joined.select(*key_cols, *[F.col(c) for c in rest])
 
 
 def paired_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,14 +73,14 @@ def reconciliation_inputs(t: Tables, countries: Sequence[str]) -> DataFrame:
     return pair_lines(dec, inv)
 
 
-def _normalise(pairs: DataFrame, countries: Sequence[str]) -> DataFrame:
+def _normalise(pairs: DataFrame, countries: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     empty_blank = _per_country(countries, lambda p: p.empty_is_blank)
     text = lambda c: blank_to_null(F.col(c))
     inv_text = lambda c: F.when(empty_blank, blank_to_null(F.col(c))).otherwise(F.col(c))
     dec_hts = _per_country(countries, lambda p: _code_form(
         p.hts_form, F.translate(F.col("dec_hts"), ".", "") if p.declared_hts_without_dots else F.col("dec_hts")))
     return pairs.select(
-        "country", "invoice_no", "product", "occurrence", "_dec", "_inv",
+        *scope, "country", "invoice_no", "product", "occurrence", "_dec", "_inv",
         F.col("dec_source_file"), F.col("dec_row_no"), F.col("inv_line_no"),
         F.col("dec_entry_no").alias("entry_no"), F.col("dec_end_user").alias("end_user"),
         F.col("dec_entry_day").alias("entry_date"), F.col("dec_ship_ref").alias("ship_ref"),
@@ -177,43 +177,46 @@ def _vat_exemption(df: DataFrame, countries) -> DataFrame:
                         .otherwise(F.col("vat_rate_inv"))))
 
 
-def _rollup_declared_totals(df: DataFrame, countries) -> DataFrame:
+def _rollup_declared_totals(df: DataFrame, countries, scope: Sequence[str] = ()) -> DataFrame:
     """MX: each declared line's invoice total becomes the sum over its declared invoice."""
     mx = [c for c in countries if PROFILES[c].invoice_total_in_local_currency]
     if not mx:
         return df
     sums = (df.where(F.col("country").isin(*mx) & F.col("invoice_no_dec").isNotNull())
-            .groupBy("country", "invoice_no_dec").agg(F.sum("invoice_total_dec").alias("_rolled")))
-    out = df.join(sums, ["country", "invoice_no_dec"], "left")
+            .groupBy(*scope, "country", "invoice_no_dec").agg(F.sum("invoice_total_dec").alias("_rolled")))
+    out = df.join(sums, [*scope, "country", "invoice_no_dec"], "left")
     return out.withColumn("invoice_total_dec", F.when(F.col("country").isin(*mx), F.col("_rolled").cast(MONEY))
                           .otherwise(F.col("invoice_total_dec"))).drop("_rolled")
 
 
-def origin_shares(df: DataFrame) -> DataFrame:
+def origin_shares(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each invoice origin's share of its entry's (rounded) invoice line amount.
 
     Aggregates, not windows: an entry holding many rows costs a partial
     aggregate, never one task holding the entry.
     """
     lines = df.where(F.col("entry_no").isNotNull() & F.col("line_amount_inv").isNotNull())
-    by_origin = lines.groupBy("country", "entry_no", "origin_inv").agg(F.sum("line_amount_inv").alias("amount"))
-    by_entry = lines.groupBy("country", "entry_no").agg(F.sum("line_amount_inv").alias("entry_amount"))
-    return (by_origin.join(by_entry, ["country", "entry_no"])
+    by_origin = lines.groupBy(*scope, "country", "entry_no", "origin_inv").agg(
+        F.sum("line_amount_inv").alias("amount"))
+    by_entry = lines.groupBy(*scope, "country", "entry_no").agg(F.sum("line_amount_inv").alias("entry_amount"))
+    return (by_origin.join(by_entry, [*scope, "country", "entry_no"])
             .withColumn("share", safe_ratio(F.col("amount"), F.col("entry_amount"))))
 
 
-def dominant_origins(df: DataFrame) -> DataFrame:
+def dominant_origins(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Entries where one origin holds strictly more than half of the line amount."""
-    shares = origin_shares(df).where(F.col("origin_inv").isNotNull() & (F.col("share") > F.lit(DOMINANT_SHARE)))
-    return shares.select("country", "entry_no", F.col("origin_inv").alias("dominant_origin"), "share")
+    shares = origin_shares(df, scope).where(F.col("origin_inv").isNotNull()
+                                            & (F.col("share") > F.lit(DOMINANT_SHARE)))
+    return shares.select(*scope, "country", "entry_no", F.col("origin_inv").alias("dominant_origin"), "share")
 
 
-def _apply_dominant_origin(df: DataFrame, countries) -> DataFrame:
+def _apply_dominant_origin(df: DataFrame, countries, scope: Sequence[str] = ()) -> DataFrame:
     cl = [c for c in countries if PROFILES[c].dominant_origin]
     if not cl:
         return df
-    dom = dominant_origins(df.where(F.col("country").isin(*cl))).select("country", "entry_no", "dominant_origin")
-    out = df.join(dom, ["country", "entry_no"], "left")
+    dom = dominant_origins(df.where(F.col("country").isin(*cl)), scope).select(
+        *scope, "country", "entry_no", "dominant_origin")
+    out = df.join(dom, [*scope, "country", "entry_no"], "left")
     return out.withColumn("origin_inv", F.when(F.col("dominant_origin").isNotNull()
                                                & F.col("line_amount_inv").isNotNull(), F.col("dominant_origin"))
                           .otherwise(F.col("origin_inv"))).drop("dominant_origin")
@@ -262,12 +265,12 @@ def _grade(df: DataFrame, countries) -> DataFrame:
     return df.withColumns(statuses)
 
 
-def _end_users(df: DataFrame) -> DataFrame:
+def _end_users(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Distinct end users per entry, a blank one counting once; NULL for rows without an entry."""
-    counts = (df.where(F.col("entry_no").isNotNull()).groupBy("country", "entry_no")
+    counts = (df.where(F.col("entry_no").isNotNull()).groupBy(*scope, "country", "entry_no")
               .agg((F.count_distinct("end_user") + F.max(F.when(F.col("end_user").isNull(), 1).otherwise(0)))
                    .cast("long").alias("end_users_in_entry")))
-    return df.join(counts, ["country", "entry_no"], "left")
+    return df.join(counts, [*scope, "country", "entry_no"], "left")
 
 
 REPORT_COLUMNS = (
@@ -281,33 +284,41 @@ REPORT_COLUMNS = (
        "dec_source_file", "dec_row_no", "inv_line_no"])
 
 
-def graded_lines(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES) -> DataFrame:
-    """Every paired line of ``countries`` with expected taxes and 14 statuses (internal columns kept)."""
+def graded_lines(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, pairs: DataFrame | None = None,
+                 scope: Sequence[str] = ()) -> DataFrame:
+    """Every paired line of ``countries`` with expected taxes and 14 statuses (internal columns kept).
+
+    ``pairs`` replaces the in-period pairing (for instance one pairing per month), and
+    ``scope`` names its extra key columns, which every entry- or invoice-level rule adds
+    to its grouping.
+    """
     countries = list(countries)
-    df = _normalise(reconciliation_inputs(t, countries), countries)
+    pairs = reconciliation_inputs(t, countries) if pairs is None else pairs
+    df = _normalise(pairs, countries, scope)
     df = _attach_rates(df, t.tariff_rates, t.special_rates, countries)
     df = _expected_taxes(df, countries)
     df = _round(df)
     df = _vat_exemption(df, countries)
-    df = _rollup_declared_totals(df, countries)
-    df = _apply_dominant_origin(df, countries)
+    df = _rollup_declared_totals(df, countries, scope)
+    df = _apply_dominant_origin(df, countries, scope)
     df = _graded_codes(df, countries)
     df = df.withColumn("duty_rate_inv", F.col("duty_rate_inv").cast(RATE)) \
            .withColumn("vat_rate_inv", F.col("vat_rate_inv").cast(RATE))
     df = _grade(df, countries)
-    return _end_users(df)
+    return _end_users(df, scope)
 
 
-def line_report(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES) -> DataFrame:
+def line_report(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, pairs: DataFrame | None = None,
+                scope: Sequence[str] = ()) -> DataFrame:
     """Full edition: graded lines whose declared invoice is of a broker series (9 or CR).
 
     This also drops invoice-only lines, which have no declared invoice.
     """
-    graded = graded_lines(t, countries)
+    graded = graded_lines(t, countries, pairs, scope)
     series = F.lit(False)
     for prefix in BROKER_SERIES:
         series = series | F.col("invoice_no_dec").startswith(prefix)
-    return graded.where(F.coalesce(series, F.lit(False))).select(*REPORT_COLUMNS)
+    return graded.where(F.coalesce(series, F.lit(False))).select(*scope, *REPORT_COLUMNS)
 
 
 def broker_edition(report: DataFrame) -> DataFrame:
@@ -317,12 +328,12 @@ def broker_edition(report: DataFrame) -> DataFrame:
     return report.where(~F.arrays_overlap(statuses, faults))
 
 
-def scorecard(edition: DataFrame) -> DataFrame:
+def scorecard(edition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per country and criterion, the count of each status (0 when absent)."""
-    long = edition.select("country", F.explode(F.array(*[
+    long = edition.select(*scope, "country", F.explode(F.array(*[
         F.struct(F.lit(c).alias("criterion"), F.col(f"status_{c}").alias("status")) for c in CRITERIA
-    ])).alias("g")).select("country", "g.criterion", "g.status")
-    return long.groupBy("country", "criterion").agg(*[
+    ])).alias("g")).select(*scope, "country", "g.criterion", "g.status")
+    return long.groupBy(*scope, "country", "criterion").agg(*[
         F.count_if(F.col("status") == s).alias(s.lower()) for s in C.STATUSES])
 
 

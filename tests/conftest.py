@@ -34,3 +34,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def tiny():
+    return data_dir("sf0.001")
