@@ -224,3 +224,61 @@ d AS (SELECT country, invoice_no, product, count(*) AS declared FROM filled
 SELECT i.country, i.invoice_no, i.product, coalesce(d.declared, 0) AS declared, i.invoiced,
        CASE WHEN coalesce(d.declared, 0) = 0 THEN i.invoiced ELSE d.declared * i.invoiced END AS pair_rows
 FROM i LEFT JOIN d ON i.country = d.country AND i.invoice_no = d.invoice_no AND i.product = d.product"""
+
+
+def best_fit_pairs(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
+    """Pair repeated-key lines by closeness of quantity and amount instead of position.
+
+    Round one pairs lines that agree exactly on quantity and amount; round two pairs
+    the leftovers of each key in order of quantity, then amount. A line missing on one
+    side therefore leaves the exact matches of its key in place instead of shifting
+    every later pair, as positional pairing does. Both rounds use the skew-safe
+    occurrence numbering, so no key is ever gathered in one task.
+    """
+    dec = declared.select(*KEY, "source_file", "row_no", F.col("pair_qty").alias("qty"),
+                          plain_decimal("line_amount").alias("amount"))
+    inv = invoiced.select(*KEY, "line_no", "_tiebreak", F.col("pair_qty").alias("qty"),
+                          F.col("line_amount").cast("decimal(18,4)").alias("amount"))
+    # Copies of an invoice row are distinct lines: give each a copy number.
+    inv = number_occurrences(inv, ["invoice_no", "line_no", "_tiebreak"], [], out="_copy")
+    dec = materialize(dec, "bestfit-declared")
+    inv = materialize(inv, "bestfit-invoiced")
+    exact_keys = [*KEY, "qty", "amount"]
+    d1 = number_occurrences(dec, exact_keys, [F.col("source_file").asc(), F.col("row_no").asc()], out="_n")
+    i1 = number_occurrences(inv, exact_keys, [F.col("line_no").asc(), F.col("_tiebreak").asc(), F.col("_copy").asc()],
+                            out="_n")
+    exact = (d1.alias("d").join(i1.alias("i"), [*exact_keys, "_n"])
+             .select(*KEY, F.col("source_file").alias("dec_source_file"), F.col("row_no").alias("dec_row_no"),
+                     F.col("line_no").alias("inv_line_no"), F.col("_tiebreak"), F.col("_copy"),
+                     F.col("qty").alias("dec_qty"), F.col("qty").alias("inv_qty"),
+                     F.col("amount").alias("dec_amount"), F.col("amount").alias("inv_amount"),
+                     F.lit("EXACT").alias("fit")))
+    exact = materialize(exact, "bestfit-exact")
+    dec_left = dec.join(exact.select(*KEY, F.col("dec_source_file").alias("source_file"),
+                                     F.col("dec_row_no").alias("row_no")), [*KEY, "source_file", "row_no"], "left_anti")
+    inv_left = inv.join(exact.select(*KEY, F.col("inv_line_no").alias("line_no"), "_tiebreak", "_copy"),
+                        [*KEY, "line_no", "_tiebreak", "_copy"], "left_anti")
+    order = [F.col("qty").asc_nulls_last(), F.col("amount").asc_nulls_last()]
+    d2 = number_occurrences(dec_left, KEY, order + [F.col("source_file").asc(), F.col("row_no").asc()], out="_n")
+    i2 = number_occurrences(inv_left, KEY, order + [F.col("line_no").asc(), F.col("_tiebreak").asc(),
+                                                    F.col("_copy").asc()], out="_n")
+    d2 = d2.select(*KEY, "_n", F.col("source_file").alias("dec_source_file"), F.col("row_no").alias("dec_row_no"),
+                   F.col("qty").alias("dec_qty"), F.col("amount").alias("dec_amount"), F.lit(True).alias("_d"))
+    i2 = i2.select(*KEY, "_n", F.col("line_no").alias("inv_line_no"), "_tiebreak", "_copy",
+                   F.col("qty").alias("inv_qty"), F.col("amount").alias("inv_amount"), F.lit(True).alias("_i"))
+    cond = [d2[k] == i2[k] for k in KEY] + [d2["_n"] == i2["_n"]]
+    rest = d2.join(i2, cond, "full_outer").select(
+        *[F.coalesce(d2[k], i2[k]).alias(k) for k in KEY], "dec_source_file", "dec_row_no", "inv_line_no",
+        "_tiebreak", "_copy", "dec_qty", "inv_qty", "dec_amount", "inv_amount",
+        F.when(F.col("_d") & F.col("_i"), F.lit("NEAREST")).otherwise(F.lit("UNMATCHED")).alias("fit"))
+    both = exact.unionByName(rest).drop("_tiebreak", "_copy")
+    gap = (F.abs(F.col("dec_qty") - F.col("inv_qty")).cast("decimal(20,4)")
+           + F.abs(F.col("dec_amount") - F.col("inv_amount")))
+    return both.withColumn("difference", gap)
+
+
+def best_fit_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-period declared and invoice lines paired by best fit rather than position."""
+    t = Tables(spark, tables_dir)
+    return best_fit_pairs(declared_lines(t.declaration_rows, t.origin_codes),
+                          invoice_lines_to_pair(t.invoice_lines, t.declaration_rows))
