@@ -9,7 +9,7 @@ from ledgerline.functions.parse import day_first_date
 from ledgerline.functions.text import DECLARED_COUNTRY_CODES, declared_country
 from ledgerline.operators.fill import DEFAULT_BLOCK_ROWS, fill_down
 from ledgerline.operators.lookup import first_per_key
-from ledgerline.operators.period import latest_month_period, within
+from ledgerline.operators.period import latest_month_period, month_number_period, within
 
 HEADER_COLUMNS = ("country", "entry_no", "entry_date", "end_user", "invoice_no")
 
@@ -24,7 +24,7 @@ def filled_declarations(rows: DataFrame, columns=HEADER_COLUMNS,
     return filled
 
 
-def declaration_period(rows: DataFrame) -> DataFrame:
+def declaration_period(rows: DataFrame, rule: str = "latest_month") -> DataFrame:
     """The audit period from the whole extract (every country, repeats included).
 
     The period is defined on filled-down entry dates, but filling down only
@@ -32,8 +32,12 @@ def declaration_period(rows: DataFrame) -> DataFrame:
     before and after the fill. First and last day of the latest month are
     therefore read straight from the raw column, with no window and no shuffle
     beyond a one-row-per-month aggregate.
+    ``rule="month_number"`` reproduces the year-blind choice (highest month number,
+    or January when only December and January occur, December being busier).
     """
     dated = rows.select(day_first_date("entry_date").alias("entry_day"))
+    if rule == "month_number":
+        return month_number_period(dated, "entry_day")
     return latest_month_period(dated, "entry_day")
 
 
