@@ -23,7 +23,7 @@ from ledgerline.plans.declared import audited, declaration_period, filled_declar
 from ledgerline.plans.deliveries import coverage, received_deliveries
 from ledgerline.plans.dimensions import audited_invoice_lines
 from ledgerline.plans.invoices import staged_invoices
-from ledgerline.plans.matching import KEY, pair_lines
+from ledgerline.plans.matching import DECLARED_PAIR_COLUMNS, INVOICE_PAIR_COLUMNS, KEY, pair_lines
 from ledgerline.plans.reconcile import broker_edition, line_report, scorecard
 from ledgerline.functions.parse import rounded_quantity, truncated_quantity
 from ledgerline.sources.classification import master_classification
@@ -130,7 +130,8 @@ def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES) -> Da
         F.col("entry_day").isNotNull() & F.col("country").isin(*countries))
     dec = filled.withColumn(MONTH, F.trunc("entry_day", "month")) \
         .withColumn("product", normalize_product("product"))
-    dec = map_origin(dec, t.origin_codes).withColumn("pair_qty", rounded_quantity("qty"))
+    dec = (map_origin(dec, t.origin_codes).withColumn("pair_qty", rounded_quantity("qty"))
+           .select(MONTH, *DECLARED_PAIR_COLUMNS))
     months = (audited(filled_declarations(t.declaration_rows.select(
         "source_file", "row_no", "country", "entry_date", "invoice_no"), ("country", "entry_date", "invoice_no")))
         .where(F.col("entry_day").isNotNull() & F.col("invoice_no").isNotNull())
@@ -139,7 +140,8 @@ def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES) -> Da
     codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
     inv = (lines.join(months, "invoice_no").join(codes, ["country", "product"], "left")
            .withColumn("pair_qty", truncated_quantity("line_qty"))
-           .withColumn("_tiebreak", F.xxhash64(*t.invoice_lines.columns)))
+           .withColumn("_tiebreak", F.xxhash64(*t.invoice_lines.columns))
+           .select(MONTH, *INVOICE_PAIR_COLUMNS, "master_hts"))
     return pair_lines(dec, inv, keys=[MONTH, *KEY])
 
 

@@ -20,6 +20,15 @@ from ledgerline.plans.invoices import DECLARED_INVOICES_SQL, declared_invoice_li
 from ledgerline.tables import Tables
 
 KEY = ["country", "invoice_no", "product"]
+# Columns the pairing and the reconciliation read from each side; staging only these
+# keeps free text such as the declared description out of the shuffles.
+DECLARED_PAIR_COLUMNS = [
+    *KEY, "source_file", "row_no", "origin", "pair_qty", "entry_no", "end_user", "entry_day", "ship_ref",
+    "incoterm", "currency", "hts", "statistical_value", "invoice_total", "qty", "fx_rate", "duty_amount",
+    "vat_amount", "vat_pct", "line_amount", "unit_price", "fee", "duty_pct"]
+INVOICE_PAIR_COLUMNS = [
+    *KEY, "line_no", "origin", "incoterm", "currency", "hts", "line_qty", "unit_price", "line_amount",
+    "invoice_total", "pair_qty", "_tiebreak"]
 
 
 def declared_lines(rows: DataFrame, origin_codes: DataFrame) -> DataFrame:
@@ -30,14 +39,15 @@ def declared_lines(rows: DataFrame, origin_codes: DataFrame) -> DataFrame:
     declared = in_period_declarations(rows)
     declared = declared.withColumn("product", normalize_product("product"))
     declared = map_origin(declared, origin_codes)
-    return declared.withColumn("pair_qty", rounded_quantity("qty"))
+    return declared.withColumn("pair_qty", rounded_quantity("qty")).select(*DECLARED_PAIR_COLUMNS)
 
 
 def invoice_lines_to_pair(lines: DataFrame, rows: DataFrame) -> DataFrame:
     """Audited invoice lines of invoices on any in-period declared line."""
     declared = declared_invoice_lines(lines, rows)
     return (declared.withColumn("pair_qty", truncated_quantity("line_qty"))
-            .withColumn("_tiebreak", F.xxhash64(*lines.columns)))
+            .withColumn("_tiebreak", F.xxhash64(*lines.columns))
+            .select(*INVOICE_PAIR_COLUMNS))
 
 
 def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = True,
