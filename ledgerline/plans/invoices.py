@@ -152,14 +152,25 @@ WHERE distinct_totals <> 1 OR missing_amounts > 0 OR coalesce(abs(stated_total -
 TOP_PRODUCTS = 10
 
 
-def top_products_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten products with the most invoice lines per destination country."""
+def top_products_by_lines(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Ten products with the most invoice lines per destination country.
+
+    Ranking every product of a country in one window would put the whole country
+    in one task, so the top ten is taken in two levels: first within hash buckets
+    of the product, then among those few candidates per country. Each product
+    lies in one bucket, so the result is exact.
+    """
     lines = Tables(spark, tables_dir).invoice_lines
     counts = (lines.select("ship_to_country", normalize_product("product_no").alias("product"))
               .where(F.col("product").isNotNull())
               .groupBy("ship_to_country", "product").agg(F.count("*").alias("lines")))
-    rank = Window.partitionBy("ship_to_country").orderBy(F.desc("lines"), F.asc("product"))
-    ranked = counts.withColumn("rank", F.row_number().over(rank))
+    order = [F.desc("lines"), F.asc("product")]
+    bucket = F.pmod(F.xxhash64("product"), F.lit(buckets))
+    in_bucket = Window.partitionBy("ship_to_country", "_bucket").orderBy(*order)
+    candidates = (counts.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(in_bucket))
+                  .where(F.col("_r") <= TOP_PRODUCTS).drop("_bucket", "_r"))
+    rank = Window.partitionBy("ship_to_country").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(rank))
     return ranked.where(F.col("rank") <= TOP_PRODUCTS).select("ship_to_country", "rank", "product", "lines")
 
 

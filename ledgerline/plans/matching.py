@@ -51,7 +51,7 @@ def invoice_lines_to_pair(lines: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = True,
-               keys: list[str] = KEY) -> DataFrame:
+               keys: list[str] = KEY, drop_single_vs_many: bool = False) -> DataFrame:
     """Full outer pairing by key and occurrence.
 
     Declared rows sort by mapped origin, rounded quantity (nulls last), then file
@@ -59,7 +59,16 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
     number. Returns the key, ``occurrence`` and every column of both sides,
     prefixed ``dec_`` and ``inv_``. With ``stage_inputs`` both sides are first
     written to the work folder, since numbering reads each of them twice.
+
+    ``drop_single_vs_many`` reproduces the older matcher's loss: a key with one
+    declared and several invoice lines loses its declared line, and the invoice
+    lines stay unpaired. By default that declared line pairs with the first one.
     """
+    if drop_single_vs_many:
+        single = declared.groupBy(*keys).agg(F.count("*").alias("_d")).where(F.col("_d") == 1)
+        many = invoiced.groupBy(*keys).agg(F.count("*").alias("_i")).where(F.col("_i") >= 2)
+        lost = single.join(many, keys).select(*keys)
+        declared = declared.join(lost, keys, "left_anti")
     if stage_inputs:
         declared, invoiced = materialize(declared, "declared"), materialize(invoiced, "invoiced")
     dec = number_occurrences(declared, keys, [

@@ -34,7 +34,7 @@ def test_occurrences_split_hot_key_over_partitions(spark):
     assert fast[5000] == fast[5001] == 1
 
 
-def _pairs(spark, declared, invoiced):
+def _pairs(spark, declared, invoiced, literal=False):
     dec = spark.createDataFrame(
         [("PE", "9001", "P1", None, q, "f", i) for i, q in enumerate(declared)],
         "country string, invoice_no string, product string, origin string, pair_qty long, "
@@ -43,7 +43,7 @@ def _pairs(spark, declared, invoiced):
         [("PE", "9001", "P1", None, q, (i + 1) * 10, i) for i, q in enumerate(invoiced)],
         "country string, invoice_no string, product string, origin string, pair_qty long, "
         "line_no int, _tiebreak long")
-    out = m.pair_lines(dec, inv).orderBy("occurrence").collect()
+    out = m.pair_lines(dec, inv, drop_single_vs_many=literal).orderBy("occurrence").collect()
     return [(r.dec_pair_qty, r.inv_pair_qty) for r in out]
 
 
@@ -51,6 +51,7 @@ def test_positional_pairing_hand_cases(spark):
     assert _pairs(spark, [5, 2], [2, 5]) == [(2, 2), (5, 5)]
     assert _pairs(spark, [2, 5], [5]) == [(2, 5), (5, None)]
     assert _pairs(spark, [5], [2, 5]) == [(5, 2), (None, 5)]
+    assert _pairs(spark, [5], [2, 5], literal=True) == [(None, 2), (None, 5)]
 
 
 def test_keys_are_not_concatenated(spark):
