@@ -42,9 +42,17 @@ def declared_lines(rows: DataFrame, origin_codes: DataFrame) -> DataFrame:
     return declared.withColumn("pair_qty", rounded_quantity("qty")).select(*DECLARED_PAIR_COLUMNS)
 
 
-def invoice_lines_to_pair(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    """Audited invoice lines of invoices on any in-period declared line."""
-    declared = declared_invoice_lines(lines, rows)
+def invoice_lines_to_pair(lines: DataFrame, rows: DataFrame, declared: DataFrame | None = None) -> DataFrame:
+    """Audited invoice lines of invoices on any in-period declared line.
+
+    ``declared`` (the declared lines, already computed) saves filling the extract
+    down a second time just to list their invoices.
+    """
+    if declared is None:
+        declared = declared_invoice_lines(lines, rows)
+    else:
+        invoices = declared.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
+        declared = audited_invoice_lines(lines).join(invoices, "invoice_no", "left_semi")
     return (declared.withColumn("pair_qty", truncated_quantity("line_qty"))
             .withColumn("_tiebreak", F.xxhash64(*lines.columns))
             .select(*INVOICE_PAIR_COLUMNS))
@@ -90,10 +98,22 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
     return joined.select(*key_cols, *[F.col(c) for c in rest])
 
 
+def pairing_inputs(t: Tables, countries=None) -> tuple[DataFrame, DataFrame]:
+    """Declared lines and invoice lines to pair, both staged to the work folder.
+
+    The invoice side takes its invoice numbers from the staged declared lines of
+    every audited country; ``countries`` then narrows both sides.
+    """
+    dec = materialize(declared_lines(t.declaration_rows, t.origin_codes), "declared")
+    inv = materialize(invoice_lines_to_pair(t.invoice_lines, t.declaration_rows, dec), "invoiced")
+    if countries is not None:
+        dec, inv = dec.where(F.col("country").isin(*countries)), inv.where(F.col("country").isin(*countries))
+    return dec, inv
+
+
 def paired_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return pair_lines(declared_lines(t.declaration_rows, t.origin_codes),
-                      invoice_lines_to_pair(t.invoice_lines, t.declaration_rows))
+    dec, inv = pairing_inputs(Tables(spark, tables_dir))
+    return pair_lines(dec, inv, stage_inputs=False)
 
 
 def line_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,6 +318,4 @@ def best_fit_pairs(declared: DataFrame, invoiced: DataFrame) -> DataFrame:
 
 def best_fit_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-period declared and invoice lines paired by best fit rather than position."""
-    t = Tables(spark, tables_dir)
-    return best_fit_pairs(declared_lines(t.declaration_rows, t.origin_codes),
-                          invoice_lines_to_pair(t.invoice_lines, t.declaration_rows))
+    return best_fit_pairs(*pairing_inputs(Tables(spark, tables_dir)))

@@ -20,7 +20,7 @@ from ledgerline.functions.tax import (
 from ledgerline.functions.text import AUDITED_COUNTRIES, blank_to_null, cut_after_last, normalize_currency
 from ledgerline.operators.lookup import first_per_key
 from ledgerline.plans.dimensions import CL_SPECIAL_CODES, special_tariff_table
-from ledgerline.plans.matching import declared_lines, invoice_lines_to_pair, pair_lines
+from ledgerline.plans.matching import pair_lines, pairing_inputs
 from ledgerline.plans.profiles import (
     ACCEPTED_HTS_PAIRS, BROKER_SERIES, DOMINANT_SHARE, PROFILES,
     RECLASSIFIED_PAIR, VAT_EXEMPT_BELOW, VAT_EXEMPT_CODES)
@@ -66,11 +66,10 @@ def tariff_lookup(tariffs: DataFrame) -> DataFrame:
 
 def reconciliation_inputs(t: Tables, countries: Sequence[str]) -> DataFrame:
     """Paired lines of ``countries`` with the invoice side's master classification."""
-    dec = declared_lines(t.declaration_rows, t.origin_codes).where(F.col("country").isin(*countries))
-    inv = invoice_lines_to_pair(t.invoice_lines, t.declaration_rows).where(F.col("country").isin(*countries))
+    dec, inv = pairing_inputs(t, countries)
     codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
     inv = inv.join(codes, ["country", "product"], "left")
-    return pair_lines(dec, inv)
+    return pair_lines(dec, inv, stage_inputs=False)
 
 
 def _normalise(pairs: DataFrame, countries: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
