@@ -68,9 +68,9 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
     prefixed ``dec_`` and ``inv_``. With ``stage_inputs`` both sides are first
     written to the work folder, since numbering reads each of them twice.
 
-    ``drop_single_vs_many`` reproduces the older matcher's loss: a key with one
-    declared and several invoice lines loses its declared line, and the invoice
-    lines stay unpaired. By default that declared line pairs with the first one.
+    ``drop_single_vs_many`` leaves a key with one declared and several invoice
+    lines without pairs: its declared line is dropped and the invoice lines stay
+    unpaired. By default that declared line pairs with the first invoice line.
     """
     if drop_single_vs_many:
         single = declared.groupBy(*keys).agg(F.count("*").alias("_d")).where(F.col("_d") == 1)

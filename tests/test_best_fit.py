@@ -3,6 +3,7 @@ from ledgerline.tables import Tables
 
 
 def _sides(spark, declared, invoiced):
+    # Made-up lines for the test: one key, (quantity, amount) pairs as given.
     dec = spark.createDataFrame(
         [("PE", "9001", "P1", "f", i, q, str(a)) for i, (q, a) in enumerate(declared)],
         "country string, invoice_no string, product string, source_file string, row_no long, pair_qty long, "

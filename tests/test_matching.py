@@ -35,6 +35,7 @@ def test_occurrences_split_hot_key_over_partitions(spark):
 
 
 def _pairs(spark, declared, invoiced, literal=False):
+    # Made-up lines for the test: one key, quantities as given.
     dec = spark.createDataFrame(
         [("PE", "9001", "P1", None, q, "f", i) for i, q in enumerate(declared)],
         "country string, invoice_no string, product string, origin string, pair_qty long, "
@@ -55,6 +56,7 @@ def test_positional_pairing_hand_cases(spark):
 
 
 def test_keys_are_not_concatenated(spark):
+    # Made-up keys for the test: 91+2A and 912+A would collide if concatenated.
     dec = spark.createDataFrame([("PE", "91", "2A", None, 1, "f", 1)],
                                 "country string, invoice_no string, product string, origin string, "
                                 "pair_qty long, source_file string, row_no long")
