@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.parse import is_plain_decimal, plain_decimal
 from ledgerline.functions.text import normalize_product
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.period import latest_month_period, period_label, within
+from ledgerline.operators.period import period_label, within
 from ledgerline.plans.declared import (
     FILLED_SQL, HEADER_COLUMNS, audited, declaration_period, filled_declarations,
     in_period_declarations, map_origin, plain_decimal_sql)

@@ -10,7 +10,6 @@ decoded rows carry their file and sheet row number, so row order survives as dat
 from __future__ import annotations
 
 import io
-import os
 import re
 import zipfile
 from xml.etree import ElementTree

@@ -1,6 +1,4 @@
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import dimensions as dim
 from ledgerline.plans import invoices as inv

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators.fill import fill_down
 from ledgerline.operators.period import latest_month_period, month_number_period, period_label
