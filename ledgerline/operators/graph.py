@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.operators.stage import materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str) -> DataFrame:
@@ -15,21 +15,21 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: st
     (for instance entry and invoice). Two nodes are connected when they share a
     link value, transitively. Each round pushes the smallest label from every
     node to its links and back, so a component of diameter d settles in about
-    d / 2 rounds; labels are checkpointed every round to keep lineage short.
+    d / 2 rounds; labels are written to the shared work folder every round, which
+    keeps lineage short and computes each round once.
     The loop ends when a round changes no label, so no component is cut short.
     Returns ``node, label``.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     edges = links.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    edges = materialize(edges, "graph-edges")
+    labels = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)), "graph-labels")
     while True:
         via_link = (edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label")))
         reached = (edges.join(via_link, link).groupBy(node).agg(F.min("link_label").alias("reached")))
         updated = (labels.join(reached, node, "left")
                    .select(node, F.least("label", F.coalesce("reached", "label")).alias("label"),
                            (F.col("reached") < F.col("label")).alias("moved")))
-        updated = updated.checkpoint()
+        updated = materialize(updated, "graph-labels")
         if updated.where("moved").limit(1).count() == 0:
             return updated.select(node, "label")
         labels = updated.select(node, "label")
