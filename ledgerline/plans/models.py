@@ -14,11 +14,11 @@ from ledgerline.operators.stage import materialize
 from ledgerline.plans.audit import MONTH, backfill_reports
 from ledgerline.plans.dimensions import audited_invoice_lines
 from ledgerline.plans.reconcile import STATUS_COLUMNS
-from ledgerline.sources.classification import master_classification
+from ledgerline.sources.classification import master_classification, product_descriptions
 from ledgerline.tables import Tables
 
 # Candidate strategies for a product's master code, from most to least specific feature.
-STRATEGIES = ("own_code", "code_map", "prefix_map", "family_map")
+STRATEGIES = ("own_code", "code_map", "prefix_map", "description_vote", "family_map")
 
 
 def product_features(lines: DataFrame) -> DataFrame:
@@ -40,25 +40,64 @@ def _majority(train: DataFrame, feature: str) -> DataFrame:
         F.max_by("master_hts", F.struct("n", F.col("master_hts"))).alias(f"{feature}_guess"))
 
 
-def fit_suggestions(train: DataFrame) -> dict[str, DataFrame]:
-    """Learn the lookup tables and each strategy's accuracy per country on ``train``
-    (rows of country, product, invoice_code, prefix, family, master_hts)."""
+def _words(df: DataFrame) -> DataFrame:
+    """Distinct lower-case words of each product's description."""
+    return (df.select("country", "product", F.explode(F.split(F.lower(F.coalesce("description", F.lit(""))),
+                                                               r"[^a-z0-9]+")).alias("word"))
+            .where(F.length("word") > 1).distinct())
+
+
+def _word_table(train: DataFrame) -> DataFrame:
+    """Per (country, word): the code most often classified with it and that code's share."""
+    labelled = _words(train).join(train.select("country", "product", "master_hts"), ["country", "product"])
+    counts = labelled.groupBy("country", "word", "master_hts").agg(F.count("*").alias("n"))
+    return counts.groupBy("country", "word").agg(
+        F.max_by(F.struct("master_hts", "n"), F.struct("n", F.col("master_hts"))).alias("top"),
+        F.sum("n").alias("total")).select(
+        "country", "word", F.col("top.master_hts").alias("word_code"),
+        (F.col("top.n") / F.col("total")).alias("precision"))
+
+
+def _description_votes(df: DataFrame, words: DataFrame) -> DataFrame:
+    """Each product's words vote for their codes, weighted by the word's precision."""
+    votes = (_words(df).join(words, ["country", "word"])
+             .groupBy("country", "product", "word_code").agg(F.sum("precision").alias("weight")))
+    return votes.groupBy("country", "product").agg(
+        F.max_by("word_code", F.struct("weight", "word_code")).alias("description_vote"))
+
+
+def _fit_tables(train: DataFrame) -> dict[str, DataFrame]:
     tables = {f: _majority(train, f) for f in ("invoice_code", "prefix", "family")}
-    scored = _candidates(train, tables)
+    tables["words"] = _word_table(train)
+    return tables
+
+
+def fit_suggestions(train: DataFrame, validation_share: int = 20) -> dict[str, DataFrame]:
+    """Learn the lookup tables from ``train`` and each strategy's accuracy per country.
+
+    Accuracies are measured on a slice of products held out of the tables (by a hash
+    of the product), so a table is not credited for recalling its own rows; the
+    tables used for suggestions are then learned from all of ``train``
+    (rows of country, product, description, invoice_code, prefix, family, master_hts).
+    """
+    bucket = F.abs(F.xxhash64("country", "product", F.lit("validation"))) % 100
+    fit, check = train.where(bucket >= validation_share), train.where(bucket < validation_share)
+    scored = _candidates(check, _fit_tables(fit))
     acc = scored.groupBy("country").agg(*[
         F.avg(F.when(F.col(s).isNotNull(), (F.col(s) == F.col("master_hts")).cast("double"))).alias(s)
         for s in STRATEGIES])
-    return {"tables": tables, "accuracy": acc}
+    return {"tables": _fit_tables(train), "accuracy": acc}
 
 
 def _candidates(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Each strategy's candidate code for every row of ``df``."""
     out = df
-    for feature, table in tables.items():
-        out = out.join(table, ["country", feature], "left")
+    for feature in ("invoice_code", "prefix", "family"):
+        out = out.join(tables[feature], ["country", feature], "left")
+    out = out.join(_description_votes(df, tables["words"]), ["country", "product"], "left")
     return out.select(*df.columns, F.col("invoice_code").alias(STRATEGIES[0]),
                       F.col("invoice_code_guess").alias("code_map"), F.col("prefix_guess").alias("prefix_map"),
-                      F.col("family_guess").alias("family_map"))
+                      "description_vote", F.col("family_guess").alias("family_map"))
 
 
 def suggest(df: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
@@ -75,7 +114,8 @@ def suggest(df: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
 
 
 def _labelled_products(t: Tables) -> tuple[DataFrame, DataFrame]:
-    feats = product_features(t.invoice_lines)
+    feats = product_features(t.invoice_lines).join(
+        product_descriptions(t.lookup_exports), ["country", "product"], "left")
     codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
     known = feats.join(codes.where(F.col("master_hts").isNotNull()), ["country", "product"])
     unknown = feats.join(codes.where(F.col("master_hts").isNotNull()), ["country", "product"], "left_anti")

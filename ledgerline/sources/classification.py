@@ -9,7 +9,7 @@ from ledgerline.functions.text import normalize_product
 from ledgerline.operators.lookup import first_per_key
 from ledgerline.sources.html_tables import first_table
 
-PRODUCT_CELL, CODE_CELL = 0, 6
+PRODUCT_CELL, DESCRIPTION_CELL, CODE_CELL = 0, 1, 6
 
 
 def classification_rows(exports: DataFrame) -> DataFrame:
@@ -20,11 +20,18 @@ def classification_rows(exports: DataFrame) -> DataFrame:
     cells = rows.where(F.col("r.row_pos") > 0).select(
         "export_id", "country", F.col("r.row_pos").alias("row_pos"),
         F.trim(F.regexp_replace(F.get(F.col("r.cells"), PRODUCT_CELL), r"^\s+|\s+$", "")).alias("raw_product"),
-        F.regexp_replace(F.get(F.col("r.cells"), CODE_CELL), r"^\s+|\s+$", "").alias("code"))
+        F.regexp_replace(F.get(F.col("r.cells"), CODE_CELL), r"^\s+|\s+$", "").alias("code"),
+        F.regexp_replace(F.get(F.col("r.cells"), DESCRIPTION_CELL), r"^\s+|\s+$", "").alias("description"))
     return (cells.where(F.col("raw_product") != "")
             .select("export_id", "country", "row_pos",
                     normalize_product("raw_product").alias("product"),
-                    F.when(F.col("code") != "", F.col("code")).alias("master_hts")))
+                    F.when(F.col("code") != "", F.col("code")).alias("master_hts"), "description"))
+
+
+def product_descriptions(exports: DataFrame) -> DataFrame:
+    """The description shown with each (country, product), first occurrence winning."""
+    return first_per_key(classification_rows(exports), ["country", "product"], ["export_id", "row_pos"],
+                         ["description"])
 
 
 def master_classification(exports: DataFrame) -> DataFrame:
