@@ -1,4 +1,4 @@
-"""Connected components over a bipartite node-link table, by min-label propagation."""
+"""Connected components of link tables, by alternating large-star and small-star steps."""
 
 from __future__ import annotations
 
@@ -8,28 +8,50 @@ from pyspark.sql import functions as F
 from ledgerline.operators.stage import materialize
 
 
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Label every node that has an edge with the smallest node it can reach.
+
+    ``edges`` has the two columns ``a`` and ``b`` of any one orderable type. A
+    large-star step links each node's larger neighbours to its smallest one; a
+    small-star step does so for the smaller ones. Together they settle in a number
+    of rounds that grows with the logarithm of the longest chain, and never hold
+    more than the given number of edges. Each step finds minima by a partial aggregate
+    and a join, so a hub with very many edges is not gathered in one task. Every
+    round is written to the shared work folder. Returns ``node, label``, without
+    the nodes that label themselves.
+    """
+    edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = materialize(edges.distinct(), "graph-edges")
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.join(lowest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = materialize(large.where("a != b").distinct(), "graph-edges")
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a")
+        small = (small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .unionByName(lowest.select("a", F.col("low").alias("b"))))
+        edges = materialize(small.distinct(), "graph-edges")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")),
+                        F.bit_xor(F.xxhash64("b", "a"))).first()
+        if now == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        before = now
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str) -> DataFrame:
     """Label every node with the smallest node id reachable through shared links.
 
     ``nodes`` has one column ``node``; ``links`` has ``node`` and ``link`` columns
     (for instance entry and invoice). Two nodes are connected when they share a
-    link value, transitively. Each round pushes the smallest label from every
-    node to its links and back, so a component of diameter d settles in about
-    d / 2 rounds; labels are written to the shared work folder every round, which
-    keeps lineage short and computes each round once.
-    The loop ends when a round changes no label, so no component is cut short.
-    Returns ``node, label``.
+    link value, transitively. Each link value ties its nodes to its smallest one,
+    which gives as many edges as ``links`` has rows, and ``edge_components`` does the
+    rest. Returns ``node, label``.
     """
-    edges = links.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    edges = materialize(edges, "graph-edges")
-    labels = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)), "graph-labels")
-    while True:
-        via_link = (edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label")))
-        reached = (edges.join(via_link, link).groupBy(node).agg(F.min("link_label").alias("reached")))
-        updated = (labels.join(reached, node, "left")
-                   .select(node, F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.col("reached") < F.col("label")).alias("moved")))
-        updated = materialize(updated, "graph-labels")
-        if updated.where("moved").limit(1).count() == 0:
-            return updated.select(node, "label")
-        labels = updated.select(node, "label")
+    known = materialize(links.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct(),
+                        "graph-links")
+    hubs = known.groupBy(link).agg(F.min(node).alias("b"))
+    found = edge_components(known.join(hubs, link).select(F.col(node).alias("a"), "b"))
+    return (nodes.select(node).distinct().join(found.withColumnRenamed("node", node), node, "left")
+            .select(node, F.coalesce("label", node).alias("label")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerline.session import work_dir
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the work folder and read it back.
 
     Used where a plan would otherwise recompute an expensive input several
@@ -19,5 +19,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = f"{work_dir(spark)}/ledgerline-stage/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    df.write.parquet(folder, compression=compression)
+    return spark.read.schema(df.schema).parquet(folder)
