@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -19,7 +20,7 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         changed = np.zeros(batch.num_rows, bool)
         for column in columns:
             if batch.num_rows > 1:
-                differs = pa.compute.not_equal(column[1:], column[:-1])
+                differs = pc.not_equal(column[1:], column[:-1])
                 changed[1:] |= differs.to_numpy(zero_copy_only=False).astype(bool)
         now = tuple(c[0].as_py() for c in columns)
         changed[0] = last is not None and now != last
