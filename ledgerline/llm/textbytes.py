@@ -79,6 +79,14 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         row = stop
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of bytes; ``values`` has a random number for each byte."""
+    up, down = _Powers.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, A-Z in lower case, and each row's number of words.
 
@@ -95,11 +103,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[-1], after[:-1] = False, inside[1:]
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after)
-    up, down = _Powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends + 1] - sums[starts]) * down[starts])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return span_hashes(data, starts, ends + 1, _BYTE_VALUES), np.diff(np.searchsorted(starts, offsets))
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
