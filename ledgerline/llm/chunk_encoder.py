@@ -20,9 +20,9 @@ CACHE_CHUNKS = 300_000
 LONGEST_CACHED = 100
 
 #: Unicode white space, which is what \s means to the tokenizers; Python's own \s also takes 0x1C to 0x1F.
-_SPACE = "\t-\r \x85\xa0  -     　"
-WORD_CHUNKS = re.compile(f"[^{_SPACE}]+")
-SPACED_CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+SPACE = "\t-\r \x85\xa0  -     　"
+WORD_CHUNKS = re.compile(f"[^{SPACE}]+")
+SPACED_CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
