@@ -1,22 +1,26 @@
-"""Token ids of whole texts, encoded once per distinct chunk of text.
+"""Token ids of whole texts, encoded once per distinct word.
 
 Neither vocabulary lets a token span the border between a character and the white
-space after it, so a text's ids are those of its chunks in a row. A worker keeps the
-ids of the chunks it has seen, up to ``CACHE_CHUNKS`` of them, and asks the tokenizer
-only for new ones.
+space after it, so a text's ids are those of its chunks in a row, and a chunk's ids are those
+of its words. A worker keeps the ids of the chunks and words it has seen, up to
+``CACHE_CHUNKS`` and ``CACHE_WORDS`` of them, and encodes only new words.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
+import regex
 
-CACHE_CHUNKS = 300_000
+CACHE_CHUNKS = 400_000
+CACHE_WORDS = 700_000
 LONGEST_CACHED = 100
 
 #: Unicode white space, which is what \s means to the tokenizers; Python's own \s also takes 0x1C to 0x1F.
@@ -25,6 +29,12 @@ WORD_CHUNKS = re.compile(f"[^{SPACE}]+")
 SPACED_CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
+#: What Python takes for white space, but the tokenizers do not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: How byte-level vocabularies cut texts into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """The text of a vocabulary file; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
@@ -36,35 +46,63 @@ def id_bytes(ids: Iterable[int]) -> bytes:
 
 
 class ChunkEncoder:
-    """Encode texts through ``encode_chunks``, which gives each new chunk's id bytes.
+    """Encode texts through ``encode_words``, which gives each new word's id bytes.
 
-    ``special`` holds strings that the tokenizer takes out of a text before anything
-    else; a text with one of them goes to ``encode_whole``.
+    ``split`` cuts a chunk into its words. ``special`` holds strings that the tokenizer takes
+    out of a text before anything else; a text with one of them goes to ``encode_whole``.
     """
 
-    def __init__(self, pattern: re.Pattern[str], encode_chunks: Callable[[list[str]], list[bytes]],
-                 encode_whole: Callable[[str], bytes], special: list[str]):
-        self.pattern, self.encode_chunks, self.encode_whole = pattern, encode_chunks, encode_whole
-        self.special, self.known = special, {}
+    def __init__(self, chunks: Callable[[str], list[str]], split: Callable[[str], list[str]],
+                 encode_words: Callable[[list[str]], list[bytes]], encode_whole: Callable[[str], bytes], special: list[str]):
+        self.chunks, self.split, self.encode_words, self.encode_whole = chunks, split, encode_words, encode_whole
+        self.special, self.known, self.words = special, {}, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Id bytes of each text; a null text counts as empty."""
         if len(self.known) > CACHE_CHUNKS:
             self.known.clear()
-        chunks = [self.pattern.findall(text) if text else [] for text in texts]
-        new = set().union(*chunks) - self.known.keys()
-        found = dict(zip(new, self.encode_chunks(list(new)), strict=True)) if new else {}
-        self.known.update(found)
+        if len(self.words) > CACHE_WORDS:
+            self.words.clear()
+        chunks = [self.chunks(text) if text else [] for text in texts]
+        new = list(set().union(*chunks) - self.known.keys())
+        split = [self.split(chunk) for chunk in new]
+        unseen = list(set().union(*split) - self.words.keys())
+        self.words.update(zip(unseen, self.encode_words(unseen), strict=True))
+        for chunk, own in zip(new, split, strict=True):
+            self.known[chunk] = b"".join(map(self.words.__getitem__, own))
         out = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
-        for chunk in found:
-            if len(chunk) > LONGEST_CACHED:
-                del self.known[chunk]
+        for held, found in ((self.known, new), (self.words, unseen)):
+            for x in found:
+                if len(x) > LONGEST_CACHED:
+                    del held[x]
         for i, text in enumerate(texts):
             if text and any(x in text for x in self.special):
                 out[i] = self.encode_whole(text)
         return out
 
 
+def word_chunks(text: str) -> list[str]:
+    """A text's runs without white space."""
+    return WORD_CHUNKS.findall(text) if _SEPARATORS.search(text) else text.split()
+
+
+def lower_case(chunk: str, normal: Callable[[str], str]) -> str:
+    """What ``normal`` gives (composed characters in lower case), by Python's own functions where they agree.
+
+    They differ in capital sigma, which Python treats by its place in the word.
+    """
+    if chunk.isascii() or is_normalized("NFC", chunk) and "Σ" not in chunk:
+        return chunk.lower()
+    return normal(chunk)
+
+
+def plain_word(chunk: str, spaces: int = 0) -> list[str] | None:
+    """The words of a chunk of letters and perhaps one mark after them: most chunks need no pattern."""
+    if chunk[spaces:].isalpha():
+        return [chunk]
+    return [chunk[:-1], chunk[-1]] if chunk[-1] in ".,;:!?" and chunk[spaces:-1].isalpha() else None
+
+
 @lru_cache(maxsize=2)
 def library_encoder(vocabulary: str) -> ChunkEncoder:
     """Encoder of this worker for a vocabulary file's text, by the tokenizers library."""
@@ -74,12 +112,22 @@ def library_encoder(vocabulary: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
-    drops_space = tokenizer.normalizer is not None
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
+    steps = json.loads(vocabulary)["pre_tokenizer"].get("pretokenizers", [])
+    words = regex.compile(next((x["pattern"]["Regex"] for x in steps if x["type"] == "Split"), BYTE_LEVEL_WORDS))
+
+    def split(chunk: str) -> list[str]:
+        if normal is None:
+            return plain_word(chunk, chunk[0] == " ") or words.findall(chunk)
+        text = lower_case(chunk, normal)
+        # A text that a second normalization would change goes to the library as it is.
+        return (plain_word(text) or words.findall(text)) if lower_case(text, normal) == text else [chunk]
+
     return ChunkEncoder(
-        WORD_CHUNKS if drops_space else SPACED_CHUNKS,
-        lambda chunks: [id_bytes(x.ids) for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)],
-        lambda text: id_bytes(tokenizer.encode(text, add_special_tokens=False).ids), special)
+        word_chunks if normal else SPACED_CHUNKS.findall, split,
+        lambda new: [id_bytes(x.ids) for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)],
+        lambda text: id_bytes(tokenizer.encode(text, add_special_tokens=False).ids),
+        [x.content for x in tokenizer.get_added_tokens_decoder().values()])
 
 
 def text_runs(texts: list[str | None], characters: int = 1 << 20) -> Iterable[tuple[int, list[str | None]]]:

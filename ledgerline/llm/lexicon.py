@@ -25,7 +25,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.chunk_encoder import WORD_CHUNKS, ChunkEncoder, id_bytes, text_runs, tokenizer_json
+from ledgerline.llm.chunk_encoder import ChunkEncoder, id_bytes, lower_case, plain_word, text_runs, tokenizer_json, word_chunks
+from ledgerline.operators.stage import materialize
 from ledgerline.session import work_dir
 from ledgerline.tables import table_path
 
@@ -66,7 +67,8 @@ class WordMerger:
 
     def split(self, chunk: str) -> list[str]:
         """The words of a text without white space, in normal form."""
-        return self.words.findall(chunk.lower() if chunk.isascii() else self.normalize(chunk))
+        text = lower_case(chunk, self.normalize)
+        return plain_word(text) or self.words.findall(text)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: join the leftmost pair of the lowest rank again and again, in n log n steps."""
@@ -190,25 +192,26 @@ def lexicon_encoder(vocabulary: str, path: str) -> ChunkEncoder:
     """Encoder of this worker that looks words up in a transducer and merges those it lacks."""
     merger, lexicon = _merger(vocabulary), Transducer(path)
 
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        split = [merger.split(chunk) for chunk in chunks]
-        words = list(set().union(*split)) if split else []
-        known = {word: found if found is not None else id_bytes(merger.merge(word))
-                 for word, found in zip(words, lexicon.look_up(words), strict=True)}
-        return [b"".join(map(known.__getitem__, own)) for own in split]
+    def encode_words(words: list[str]) -> list[bytes]:
+        return [found if found is not None else id_bytes(merger.merge(word))
+                for word, found in zip(words, lexicon.look_up(words), strict=True)]
 
     special = regex.compile("(" + "|".join(map(regex.escape, merger.special)) + ")") if merger.special else None
 
     def encode_whole(text: str) -> bytes:
         parts = special.split(text)
-        return b"".join(id_bytes([merger.special[x]]) if x in merger.special else b"".join(encode_chunks(WORD_CHUNKS.findall(x)))
-                        for x in parts)
+        return b"".join(id_bytes([merger.special[x]]) if x in merger.special
+                        else b"".join(b"".join(encode_words(merger.split(chunk))) for chunk in word_chunks(x)) for x in parts)
 
-    return ChunkEncoder(WORD_CHUNKS, encode_chunks, encode_whole, list(merger.special))
+    return ChunkEncoder(word_chunks, merger.split, encode_words, encode_whole, list(merger.special))
 
 
 def frequent_words(documents: DataFrame, vocabulary: str, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent words of all texts, ties in alphabetical order."""
+    """The most frequent words of all texts, ``n`` at most.
+
+    Words of about the same frequency are taken together or not at all. So the driver first reads how many words
+    each frequency has, in steps of a twentieth, and then receives only the words it wants.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger, seen = _merger(vocabulary), Counter()
@@ -224,13 +227,20 @@ def frequent_words(documents: DataFrame, vocabulary: str, n: int = LEXICON_WORDS
         for batch in batches:
             for _, texts in text_runs(batch.column("text").to_pylist()):
                 for text in texts:
-                    seen.update(WORD_CHUNKS.findall(text or ""))
+                    seen.update(word_chunks(text or ""))
                 if len(seen) > COUNTED_WORDS:
                     yield rows()
         yield rows()
 
     counted = documents.select("text").mapInArrow(count, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    return [r.word for r in counted.orderBy(F.desc("times"), "word").limit(n).select("word").collect()]
+    counted = materialize(counted.withColumn("step", F.floor(F.log("times") * 20)), "word-counts")
+    total, least = 0, None
+    for row in sorted(counted.groupBy("step").count().collect(), reverse=True):
+        total += row["count"]
+        if total > n:
+            break
+        least = row.step
+    return sorted(r.word for r in counted.where(F.col("step") >= F.lit(least)).select("word").collect())
 
 
 def ship_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str:

@@ -44,5 +44,7 @@ def test_texts_encode_as_by_the_library(spark, sf001):
 def test_frequent_words_and_empty_table(spark):
     vocabulary = tokenizer_json("word_bpe_49k.json")
     df = spark.createDataFrame([("b B a!",), ("a c",), (None,)], "text string")
-    assert frequent_words(df, vocabulary, 3) == ["a", "b", "!"]
+    assert frequent_words(df, vocabulary, 1) == []
+    assert frequent_words(df, vocabulary, 3) == ["a", "b"]
+    assert frequent_words(df, vocabulary, 4) == ["!", "a", "b", "c"]
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
