@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# \z ends each pattern, because $ would also accept a line break at the end.
 # A plain decimal: optional minus, digits, optionally a dot and digits; nothing else.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DAY_FIRST_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DAY_FIRST_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def _c(col: Column | str) -> Column:

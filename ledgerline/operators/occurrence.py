@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.stage import materialize
+
 _PID, _POS, _IDX = "_occ_part", "_occ_pos", "_occ_idx"
 
 
@@ -77,7 +79,9 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     schema = T.StructType(list(keyed.schema.fields) + [
         T.StructField(_PID, T.IntegerType(), False), T.StructField(_POS, T.LongType(), False),
         T.StructField(_IDX, T.LongType(), False)])
-    local = ranged.mapInArrow(_numbering(keys), schema)
+    # Both branches below must see the same range bounds, and Spark samples new ones for each
+    # evaluation, so the numbered rows are written once.
+    local = materialize(ranged.mapInArrow(_numbering(keys), schema), "occurrences")
 
     # One row per non-empty partition: first key, last key and the length of its last run.
     ends = local.groupBy(_PID).agg(

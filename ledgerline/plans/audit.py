@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from ledgerline.plans.reconcile import broker_edition, line_report, scorecard
 from ledgerline.functions.parse import rounded_quantity, truncated_quantity
 from ledgerline.sources.classification import master_classification
 from ledgerline.session import work_dir
-from ledgerline.tables import Tables
+from ledgerline.tables import SCHEMAS, Tables, table_path
 
 MONTH = "period_month"
 
@@ -51,10 +52,32 @@ def run_step(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return spark.read.parquet(path)
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ("country",)) -> None:
-    """Write ``df`` replacing only the partitions it holds (dynamic partition overwrite)."""
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ("country",),
+            replaced: Sequence[tuple] = ()) -> None:
+    """Write ``df`` replacing only the partitions it holds and those that ``replaced`` names.
+
+    A dynamic overwrite leaves partitions alone that have no new rows, so a named one
+    without rows is overwritten with an empty table.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    held = {tuple(row) for row in df.select(*partition_by).distinct().collect()} if replaced else set()
+    for values in replaced:
+        folder = "/".join([path, *(f"{c}={v}" for c, v in zip(partition_by, values, strict=True))])
+        if tuple(values) not in held and _exists(df.sparkSession, folder):
+            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def _inputs_tag(spark: SparkSession, tables_dir: str, countries: Sequence[str]) -> str:
+    """A short name for the countries and the present state of the input tables' files."""
+    jvm = spark.sparkContext._jvm
+    state = [",".join(sorted(countries))]
+    for name in sorted(SCHEMAS):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            state += sorted(f"{name}/{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files.listStatus(path))
+    return hashlib.sha1("\n".join(state).encode()).hexdigest()[:12]
 
 
 def _folder_for(spark: SparkSession, tables_dir: str, kind: str) -> str:
@@ -74,10 +97,11 @@ def publish_reports_to(spark: SparkSession, tables_dir: str, out_dir: str,
     cover = materialize(coverage(received_deliveries(t.delivery_master, t.delivery_daily, t.declaration_rows),
                                  t.invoice_lines, t.declaration_rows).where(F.col("country").isin(*countries)),
                         "coverage")
-    publish(full, f"{out_dir}/line/full")
-    publish(broker_edition(full), f"{out_dir}/line/broker")
-    publish(cover, f"{out_dir}/coverage/full")
-    publish(cover, f"{out_dir}/coverage/broker")
+    asked = [(country,) for country in countries]
+    publish(full, f"{out_dir}/line/full", replaced=asked)
+    publish(broker_edition(full), f"{out_dir}/line/broker", replaced=asked)
+    publish(cover, f"{out_dir}/coverage/full", replaced=asked)
+    publish(cover, f"{out_dir}/coverage/broker", replaced=asked)
     parts = []
     for report in ("line", "coverage"):
         for edition in ("full", "broker"):
@@ -99,20 +123,20 @@ def audit_run(spark: SparkSession, tables_dir: str, out_dir: str,
               countries: Sequence[str] = AUDITED_COUNTRIES) -> DataFrame:
     """Stage both sources, build every report, publish them and the scorecards.
 
-    The run folder is named after the audit period, so a rerun of the same month
-    resumes (completed steps are read back, not recomputed) and a new month starts
-    a new folder. Returns the scorecard of the broker edition with the period label.
+    The run folder is named after the audit period, the countries and the state of the
+    input files. So a rerun on the same inputs resumes (completed steps, publication
+    included, are read back, not recomputed), and changed inputs start a new folder. Returns the scorecard of the broker edition with the period label.
     """
     t = Tables(spark, tables_dir)
     label = period_label(declaration_period(t.declaration_rows)).first()
-    run = f"{out_dir}/run={label.first_day}_{label.last_day}"
+    run = f"{out_dir}/run={label.first_day}_{label.last_day}_{_inputs_tag(spark, tables_dir, countries)}"
     run_step(spark, f"{run}/staging/declarations_all",
              lambda: staged_declarations(t.declaration_rows, t.origin_codes), ["country"])
     staged = spark.read.parquet(f"{run}/staging/declarations_all")
     run_step(spark, f"{run}/staging/declarations_period", lambda: staged.where("in_period"), ["country"])
     run_step(spark, f"{run}/staging/invoices_period",
              lambda: staged_invoices(t.invoice_lines, t.declaration_rows, t.lookup_exports), ["country"])
-    publish_reports_to(spark, tables_dir, f"{run}/published", countries)
+    run_step(spark, f"{run}/published-rows", lambda: publish_reports_to(spark, tables_dir, f"{run}/published", countries))
     broker = spark.read.parquet(f"{run}/published/line/broker")
     cards = run_step(spark, f"{run}/scorecards", lambda: scorecard(broker))
     return cards.select("*", F.lit(label.week).alias("week"), F.lit(label.label).alias("period"))
@@ -123,18 +147,19 @@ def monthly_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_run(spark, tables_dir, _folder_for(spark, tables_dir, "audit"))
 
 
-def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES) -> DataFrame:
-    """Pairings for every month of the extract: each declared line in its entry month,
+def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, month: date | None = None) -> DataFrame:
+    """Pairings for every month of the extract, or for one ``month`` (its first day): each declared line in its entry month,
     each invoice line in every month whose declarations name its invoice."""
     filled = audited(filled_declarations(t.declaration_rows)).where(
         F.col("entry_day").isNotNull() & F.col("country").isin(*countries))
-    dec = filled.withColumn(MONTH, F.trunc("entry_day", "month")) \
+    wanted = F.lit(True) if month is None else F.trunc("entry_day", "month") == F.lit(month)
+    dec = filled.where(wanted).withColumn(MONTH, F.trunc("entry_day", "month")) \
         .withColumn("product", normalize_product("product"))
     dec = (map_origin(dec, t.origin_codes).withColumn("pair_qty", rounded_quantity("qty"))
            .select(MONTH, *DECLARED_PAIR_COLUMNS))
     months = (audited(filled_declarations(t.declaration_rows.select(
         "source_file", "row_no", "country", "entry_date", "invoice_no"), ("country", "entry_date", "invoice_no")))
-        .where(F.col("entry_day").isNotNull() & F.col("invoice_no").isNotNull())
+        .where(F.col("entry_day").isNotNull() & F.col("invoice_no").isNotNull() & wanted)
         .select(F.trunc("entry_day", "month").alias(MONTH), "invoice_no").distinct())
     lines = audited_invoice_lines(t.invoice_lines).where(F.col("country").isin(*countries))
     codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
@@ -145,9 +170,9 @@ def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES) -> Da
     return pair_lines(dec, inv, keys=[MONTH, *KEY])
 
 
-def backfill_reports(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES) -> DataFrame:
-    """Full-edition line reports for every month, with ``period_month``."""
-    return line_report(t, countries, monthly_pairs(t, countries), [MONTH])
+def backfill_reports(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, month: date | None = None) -> DataFrame:
+    """Full-edition line reports for every month, or for one, with ``period_month``."""
+    return line_report(t, countries, monthly_pairs(t, countries, month), [MONTH])
 
 
 def reconcile_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,13 +188,13 @@ def backfill_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
 HISTORY_KEY = ["country", "entry_no", "invoice_no_dec", "product_dec", "occurrence"]
 
 
-def merge_history(run: DataFrame, history_dir: str) -> None:
-    """Upsert a run's line reports: the periods it holds replace their stored rows.
+def merge_history(run: DataFrame, history_dir: str, replaced: Sequence[tuple] = ()) -> None:
+    """Upsert a run's line reports: the periods it holds, and the (month, country) pairs in ``replaced``, lose their stored rows.
 
     History is partitioned by period and country, so replacing a re-run period is a
     dynamic partition overwrite; rows of other periods are never rewritten.
     """
-    publish(run, history_dir, [MONTH, "country"])
+    publish(run, history_dir, [MONTH, "country"], replaced)
 
 
 def report_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,6 +204,6 @@ def report_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge_history(backfill_reports(t), history_dir)
     latest = spark.read.parquet(history_dir).agg(F.max(MONTH)).first()[0]
     if latest is not None:
-        rerun = backfill_reports(t).where(F.col(MONTH) == F.lit(latest))
-        merge_history(rerun, history_dir)
+        rerun = materialize(backfill_reports(t, month=latest), "rerun-month")
+        merge_history(rerun, history_dir, [(latest, country) for country in AUDITED_COUNTRIES])
     return spark.read.parquet(history_dir)

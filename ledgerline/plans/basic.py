@@ -5,9 +5,9 @@ so a key with d declared and i invoiced lines stands for d x i graded pairs
 (``i`` when nothing is declared). Rather than emitting those pairs, this job
 keeps one row per invoice line and counts, for each of the 13 checks, how many
 of its d partners grade EQUAL, DIFFERENT or BLANK. The counts are exact:
-value checks join on (key, check, value) counts, and the duty and VAT checks,
-whose expected amount depends on each partner's fee and exchange rate, join on
-the key's distinct (fee, fx, duty, VAT) combinations.
+value checks join on (key, check, value) counts. The expected duty and VAT depend
+on each partner's fee and exchange rate, so they are computed once for each distinct
+(fee, fx) of the key and then join on the counts of equal declared amounts.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.parse import plain_decimal, rounded_quantity, truncated_quantity
 from ledgerline.functions.tax import expected_duty, expected_vat, percent_to_fraction
-from ledgerline.functions.text import normalize_currency
+from ledgerline.functions.text import blank_to_null, normalize_currency
 from ledgerline.operators.lookup import first_per_key
 from ledgerline.plans.declared import map_origin
 from ledgerline.plans.matching import BASIC_MONTH_TOKEN, KEY, basic_declarations, basic_invoice_lines
@@ -61,9 +61,12 @@ def _invoice_side(t: Tables, declared_rows: DataFrame, month_token: str) -> Data
     tariffs = first_per_key(tariffs, ["country", "join_hts"], "row_no", ["duty_rate", "vat_rate"])
     inv = inv.withColumn("join_hts", _basic_hts(F.col("country"), F.col("hts")))
     inv = inv.join(tariffs, ["country", "join_hts"], "left")
+    columns = t.invoice_lines.columns
     return inv.select(
-        *KEY, "line_no", "invoice_date", F.xxhash64(*t.invoice_lines.columns).alias("line_id"),
-        "origin", "incoterm", normalize_currency("currency").alias("currency"), F.col("join_hts").alias("hts"),
+        *KEY, "line_no", "invoice_date",
+        F.struct(*KEY, "line_no", F.xxhash64(*columns).alias("one"), F.xxhash64(F.lit(1), *columns).alias("two")).alias("line_id"),
+        blank_to_null("origin").alias("origin"), "incoterm", normalize_currency("currency").alias("currency"),
+        blank_to_null("join_hts").alias("hts"),
         _r2(F.col("line_amount")).alias("line_amount"), truncated_quantity("line_qty").alias("qty"),
         _r2(F.col("unit_price")).alias("unit_price"), _r2(F.col("invoice_total")).alias("invoice_total"),
         _r2(F.col("duty_rate")).alias("duty_rate"), _r2(F.col("vat_rate")).alias("vat_rate"),
@@ -103,23 +106,29 @@ def basic_report(t: Tables, month_token: str = BASIC_MONTH_TOKEN) -> DataFrame:
     value_counts = graded_values.select("line_id", "check", equal.alias("equal"), blank.alias("blank"),
                                         (F.greatest(d, F.lit(1)) - equal - blank).alias("different"))
 
-    combos = dec.groupBy(*KEY, "fee", "fx", "duty", "vat").agg(F.count("*").alias("n"))
-    taxed = distinct_lines.select(*KEY, "line_id", "amount", "tax_duty_rate", "tax_vat_rate").join(
-        combos, KEY, "left")
+    rates = dec.groupBy(*KEY, "fee", "fx").agg(F.count("*").alias("n"), F.count("duty").alias("duty_n"), F.count("vat").alias("vat_n"))
+    taxed = distinct_lines.select(*KEY, "line_id", "amount", "tax_duty_rate", "tax_vat_rate").join(rates, KEY, "left")
     exp_duty = expected_duty(F.col("amount"), F.col("fee"), F.col("tax_duty_rate"))
     co = F.col("country") == "CO"
     exp_vat = F.when(co, expected_vat(exp_duty, F.col("amount"), F.col("fee"), F.col("tax_vat_rate"), F.col("fx"),
                                       "converted_result")) \
         .otherwise(expected_vat(exp_duty, F.col("amount"), F.col("fee"), F.col("tax_vat_rate")))
     tax_rows = []
-    for check, a, b in (("duty", _r2(exp_duty), F.col("duty")), ("vat", _r2(exp_vat), F.col("vat"))):
-        n = F.coalesce(F.col("n"), F.lit(0))
-        tax_rows.append(taxed.groupBy("line_id").agg(
-            F.lit(check).alias("check"),
-            F.sum(F.when(a.isNotNull() & b.isNotNull() & (a == b), n).otherwise(0)).alias("equal"),
-            F.greatest(F.sum(F.when(a.isNull() | b.isNull(), n).otherwise(0)),
-                       F.max(F.when(F.col("n").isNull(), 1).otherwise(0))).alias("blank"),
-            F.sum(F.when(a.isNotNull() & b.isNotNull() & (a != b), n).otherwise(0)).alias("different")))
+    for check, expected in (("duty", _r2(exp_duty)), ("vat", _r2(exp_vat))):
+        declared = (dec.where(F.col(check).isNotNull()).groupBy(*KEY, "fee", "fx", F.col(check).alias("expected"))
+                    .agg(F.count("*").alias("same")).alias("d"))
+        lines = taxed.withColumn("expected", expected).alias("l")
+        same = F.lit(True)
+        for c in (*KEY, "expected"):
+            same = same & (F.col(f"l.{c}") == F.col(f"d.{c}"))
+        for c in ("fee", "fx"):
+            same = same & F.col(f"l.{c}").eqNullSafe(F.col(f"d.{c}"))
+        rows = lines.join(declared, same, "left").select("l.*", F.coalesce("d.same", F.lit(0)).alias("same"))
+        comparable = F.when(F.col("expected").isNotNull(), F.col(f"{check}_n")).otherwise(0)
+        tax_rows.append(rows.groupBy("line_id").agg(
+            F.lit(check).alias("check"), F.sum("same").alias("equal"),
+            F.sum(F.when(F.col("n").isNull(), 1).otherwise(F.col("n") - comparable)).alias("blank"),
+            F.sum(F.when(F.col("n").isNull(), 0).otherwise(comparable - F.col("same"))).alias("different")))
     counts = value_counts.unionByName(tax_rows[0]).unionByName(tax_rows[1])
     wide = counts.groupBy("line_id").pivot("check", list(CHECKS)).agg(
         F.first("equal").alias("equal"), F.first("different").alias("different"), F.first("blank").alias("blank"))

@@ -18,12 +18,11 @@ COVERAGE_COLUMNS = FEED_COLUMNS + ["invoice_no", "house_bill_dec", "invoice_no_d
 
 def clean_feed(feed: DataFrame, period: DataFrame) -> DataFrame:
     """One feed: repeats removed, receipts with a valid ISO date in the period and
-    shipped DAP or DDP, ids without a trailing '.0', audited countries only."""
+    shipped DAP or DDP, ids without a trailing '.0'."""
     rows = feed.select(*FEED_COLUMNS).distinct().withColumn("received_at", iso_date("received_at"))
     return (rows.where(F.col("received_at").isNotNull() & within(F.col("received_at"), period)
                        & F.col("incoterm").isin(*SHIPPED_TERMS))
             .withColumn("delivery_id", strip_float_suffix("delivery_id"))
-            .where(F.col("country").isin(*AUDITED_COUNTRIES))
             .select(*FEED_COLUMNS))
 
 
@@ -56,7 +55,7 @@ received AS (
     AND try_strptime(received_at, '%Y-%m-%d') IS NOT NULL
     AND CAST(try_strptime(received_at, '%Y-%m-%d') AS DATE)
         BETWEEN (SELECT first_day FROM period) AND (SELECT last_day FROM period)
-    AND incoterm IN ('DAP', 'DDP') AND country IN ('AR', 'CL', 'CO', 'MX', 'PE')
+    AND incoterm IN ('DAP', 'DDP')
 )"""
 
 UNION_DELIVERY_FEEDS_SQL = f"""WITH {FEEDS_SQL}
@@ -64,7 +63,7 @@ SELECT country, house_bill, delivery_id, received_at, incoterm FROM received"""
 
 
 def coverage(received: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFrame:
-    """Attach invoice lines by delivery and country, then declarations by invoice and
+    """Keep the audited countries' deliveries, attach invoice lines by delivery and country, then declarations by invoice and
     country (all dates, every combination kept), and grade each path."""
     delivered = (lines.select(F.col("ship_to_country").alias("country"), "delivery_id", "invoice_no")
                  .distinct())
@@ -76,7 +75,7 @@ def coverage(received: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFram
                               F.col("entry_day").alias("entry_date"))
                 .distinct()
                 .withColumn("house_bill_dec", strip_leading_zeros("house_bill_dec")))
-    with_invoice = received.join(delivered, ["country", "delivery_id"], "left")
+    with_invoice = received.where(F.col("country").isin(*AUDITED_COUNTRIES)).join(delivered, ["country", "delivery_id"], "left")
     joined = with_invoice.join(
         declared, (with_invoice["country"] == declared["country"])
         & (with_invoice["invoice_no"] == declared["invoice_no_dec"]), "left")
@@ -109,6 +108,7 @@ coverage AS (
   FROM received r
   LEFT JOIN delivered l ON l.country = r.country AND l.delivery_id = r.delivery_id
   LEFT JOIN declared_paths d ON d.country = r.country AND d.invoice_no = l.invoice_no
+  WHERE r.country IN ('AR', 'CL', 'CO', 'MX', 'PE')
 )"""
 
 DELIVERY_COVERAGE_SQL = f"WITH {COVERAGE_SQL} SELECT * FROM coverage"

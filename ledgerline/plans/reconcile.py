@@ -19,6 +19,7 @@ from ledgerline.functions.tax import (
     expected_duty, expected_vat, percent_to_fraction, round_measure, safe_ratio)
 from ledgerline.functions.text import AUDITED_COUNTRIES, blank_to_null, cut_after_last, normalize_currency
 from ledgerline.operators.lookup import first_per_key
+from ledgerline.operators.stage import materialize
 from ledgerline.plans.dimensions import CL_SPECIAL_CODES, special_tariff_table
 from ledgerline.plans.matching import pair_lines, pairing_inputs
 from ledgerline.plans.profiles import (
@@ -155,20 +156,24 @@ def _expected_taxes(df: DataFrame, countries) -> DataFrame:
     return df.withColumn("vat_inv", vat).withColumn("invoice_total_inv", total)
 
 
+def _rounded(measure: str) -> Column:
+    return round_measure(F.col(measure)).cast(MONEY)
+
+
 def _round(df: DataFrame) -> DataFrame:
     measures = ("line_amount_inv", "line_amount_dec", "unit_price_inv", "unit_price_dec",
                 "invoice_total_inv", "invoice_total_dec", "duty_inv", "duty_dec", "vat_inv", "vat_dec",
                 "statistical_value", "fee")
-    return df.withColumns({m: round_measure(F.col(m)).cast(MONEY) for m in measures})
+    return df.withColumns({m: _rounded(m) for m in measures})
 
 
 def _vat_exemption(df: DataFrame, countries) -> DataFrame:
-    """CO: low-value computers pay no VAT; rounded price x fx, NULL counting as exempt."""
+    """CO: low-value computers pay no VAT; rounded price x rounded fx, NULL counting as exempt."""
     if not any(PROFILES[c].vat_exemption for c in countries):
         return df.withColumn("vat_exempt", F.lit(False))
     code = _code_form("cut_fraction", F.col("hts_raw_inv"))
     exempt = (_per_country(countries, lambda p: p.vat_exemption) & code.isin(*VAT_EXEMPT_CODES)
-              & (F.coalesce(F.col("unit_price_inv") * F.col("fx"), F.lit(0)) < F.lit(VAT_EXEMPT_BELOW)))
+              & (F.coalesce(F.col("unit_price_inv") * round_measure(F.col("fx")), F.lit(0)) < F.lit(VAT_EXEMPT_BELOW)))
     exempt = F.coalesce(exempt, F.lit(False))
     return (df.withColumn("vat_exempt", exempt)
             .withColumn("vat_inv", F.when(exempt, F.lit(0).cast(MONEY)).otherwise(F.col("vat_inv")))
@@ -182,7 +187,7 @@ def _rollup_declared_totals(df: DataFrame, countries, scope: Sequence[str] = ())
     if not mx:
         return df
     sums = (df.where(F.col("country").isin(*mx) & F.col("invoice_no_dec").isNotNull())
-            .groupBy(*scope, "country", "invoice_no_dec").agg(F.sum("invoice_total_dec").alias("_rolled")))
+            .groupBy(*scope, "country", "invoice_no_dec").agg(F.sum(_rounded("invoice_total_dec")).alias("_rolled")))
     out = df.join(sums, [*scope, "country", "invoice_no_dec"], "left")
     return out.withColumn("invoice_total_dec", F.when(F.col("country").isin(*mx), F.col("_rolled").cast(MONEY))
                           .otherwise(F.col("invoice_total_dec"))).drop("_rolled")
@@ -196,8 +201,8 @@ def origin_shares(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     lines = df.where(F.col("entry_no").isNotNull() & F.col("line_amount_inv").isNotNull())
     by_origin = lines.groupBy(*scope, "country", "entry_no", "origin_inv").agg(
-        F.sum("line_amount_inv").alias("amount"))
-    by_entry = lines.groupBy(*scope, "country", "entry_no").agg(F.sum("line_amount_inv").alias("entry_amount"))
+        F.sum(_rounded("line_amount_inv")).alias("amount"))
+    by_entry = lines.groupBy(*scope, "country", "entry_no").agg(F.sum(_rounded("line_amount_inv")).alias("entry_amount"))
     return (by_origin.join(by_entry, [*scope, "country", "entry_no"])
             .withColumn("share", safe_ratio(F.col("amount"), F.col("entry_amount"))))
 
@@ -293,18 +298,19 @@ def graded_lines(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, pairs:
     """
     countries = list(countries)
     pairs = reconciliation_inputs(t, countries) if pairs is None else pairs
-    df = _normalise(pairs, countries, scope)
+    # Entry- and invoice-level rules are aggregates joined back to the lines; they read this copy, not the pairing.
+    df = materialize(_normalise(pairs, countries, scope), "line-pairs")
+    df = _end_users(df, scope)
+    df = _rollup_declared_totals(df, countries, scope)
+    df = _apply_dominant_origin(df, countries, scope)
     df = _attach_rates(df, t.tariff_rates, t.special_rates, countries)
     df = _expected_taxes(df, countries)
     df = _round(df)
     df = _vat_exemption(df, countries)
-    df = _rollup_declared_totals(df, countries, scope)
-    df = _apply_dominant_origin(df, countries, scope)
     df = _graded_codes(df, countries)
     df = df.withColumn("duty_rate_inv", F.col("duty_rate_inv").cast(RATE)) \
            .withColumn("vat_rate_inv", F.col("vat_rate_inv").cast(RATE))
-    df = _grade(df, countries)
-    return _end_users(df, scope)
+    return _grade(df, countries)
 
 
 def line_report(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, pairs: DataFrame | None = None,
@@ -357,8 +363,12 @@ def reconcile_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def broker_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broker edition of every country's line report."""
-    return broker_edition(reconcile_all(spark, tables_dir))
+    """Broker edition of every country's line report.
+
+    The graded lines are written first: the edition's filter then reads stored statuses, not
+    the nested rules behind them, which the optimizer would take apart for minutes.
+    """
+    return broker_edition(materialize(reconcile_all(spark, tables_dir), "line-report"))
 
 
 def criterion_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +380,7 @@ def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerline.operators.period import period_label
     from ledgerline.plans.declared import declaration_period
     t = Tables(spark, tables_dir)
-    counts = broker_edition(line_report(t)).groupBy("country").agg(F.count("*").alias("rows"))
+    counts = broker_report(spark, tables_dir).groupBy("country").agg(F.count("*").alias("rows"))
     label = period_label(declaration_period(t.declaration_rows)).select(
         F.struct("first_day", "last_day", "week", "label")).scalar()
     return counts.select("country", "rows", label.getField("first_day").alias("first_day"),
@@ -391,7 +401,7 @@ def expected_taxes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per paired line: the 14 statuses by country profile."""
-    g = graded_lines(Tables(spark, tables_dir))
+    g = graded_lines(Tables(spark, tables_dir)).where(F.col("_dec") & F.col("_inv"))
     return g.select("country", "invoice_no", "product", "occurrence", "dec_source_file", "dec_row_no",
                     "inv_line_no", *STATUS_COLUMNS)
 
@@ -401,7 +411,7 @@ def co_vat_exemptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = graded_lines(Tables(spark, tables_dir), ["CO"])
     return g.where(F.col("vat_exempt") & F.col("_dec") & F.col("_inv")).select(
         "country", "entry_no", "invoice_no", "product", "occurrence", "hts_inv", "unit_price_inv", "fx",
-        (F.col("unit_price_inv") * F.col("fx")).alias("local_unit_price"), "vat_inv", "vat_rate_inv",
+        (F.col("unit_price_inv") * round_measure(F.col("fx"))).alias("local_unit_price"), "vat_inv", "vat_rate_inv",
         "vat_dec", "status_vat")
 
 

@@ -100,21 +100,21 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None, ski
 
 
 def sheet_widths(rows: DataFrame) -> DataFrame:
-    """Widest row of each sheet: the number of positional columns it carries."""
-    return rows.groupBy("source_file", "sheet").agg(F.max(F.size("cells")).alias("width"))
+    """Cells in the first given row of each sheet, which is its header."""
+    return rows.groupBy("source_file", "sheet").agg(F.min_by(F.size("cells"), "row_no").alias("width"))
 
 
 def apply_layout(rows: DataFrame, names: list[str | None]) -> DataFrame:
-    """Name cells by position. Rows of sheets wider than the layout are rejected
-    (see ``rejected_sheets``); shorter rows just end in skipped cells."""
-    ok = sheet_widths(rows).where(F.col("width") <= len(names)).select("source_file", "sheet")
+    """Name cells by position. Sheets whose header is wider or narrower than the layout are
+    rejected (see ``rejected_sheets``); shorter rows below it just end in skipped cells."""
+    ok = sheet_widths(rows).where(F.col("width") == len(names)).select("source_file", "sheet")
     kept = rows.join(ok, ["source_file", "sheet"], "left_semi")
     return kept.select("source_file", "sheet", "row_no", *[
         F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names) if n])
 
 
 def rejected_sheets(rows: DataFrame, names: list[str | None]) -> DataFrame:
-    return sheet_widths(rows).where(F.col("width") > len(names))
+    return sheet_widths(rows).where(F.col("width") != len(names))
 
 
 # Positions of the declaration extract's 47 columns (0-based); unnamed positions are unused.
@@ -132,7 +132,7 @@ BANNER_AND_HEADER = 2
 
 def read_declaration_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Declaration rows from a folder of extract workbooks, typed like ``declaration_rows``."""
-    rows = read_workbooks(spark, path, skip_rows=BANNER_AND_HEADER)
-    named = apply_layout(rows, DECLARATION_LAYOUT)
+    rows = read_workbooks(spark, path, skip_rows=BANNER_AND_HEADER - 1)
+    named = apply_layout(rows, DECLARATION_LAYOUT).where(F.col("row_no") > BANNER_AND_HEADER)
     schema = SCHEMAS["declaration_rows"]
     return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

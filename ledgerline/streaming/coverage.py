@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.parse import iso_date
-from ledgerline.functions.text import AUDITED_COUNTRIES, country_from_name, strip_float_suffix
+from ledgerline.functions.text import country_from_name, strip_float_suffix
 from ledgerline.plans.declared import declaration_period
 from ledgerline.plans.deliveries import FEED_COLUMNS, SHIPPED_TERMS, coverage
 from ledgerline.tables import SCHEMAS
@@ -29,8 +29,7 @@ def _feed(spark: SparkSession, folder: str, table: str, first_day, last_day) ->
         received.between(F.lit(first_day), F.lit(last_day)) & F.col("incoterm").isin(*SHIPPED_TERMS))
     return (kept.dropDuplicates(FEED_COLUMNS)
             .withColumn("received_at", iso_date("received_at"))
-            .withColumn("delivery_id", strip_float_suffix("delivery_id"))
-            .where(F.col("country").isin(*AUDITED_COUNTRIES)))
+            .withColumn("delivery_id", strip_float_suffix("delivery_id")))
 
 
 def coverage_stream(spark: SparkSession, master_dir: str, daily_dir: str, invoice_lines: DataFrame,

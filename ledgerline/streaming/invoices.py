@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.tables import SCHEMAS
 
 
 def dedupe_invoice_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          watermark: str = "7 days", files_per_batch: int | None = None) -> StreamingQuery:
-    """Append each distinct invoice row to ``sink_dir`` once.
-
-    Two rows are copies when every column is equal (NULLs included); copies share
-    their load time, so de-duplication keyed on all columns with a watermark on
-    ``loaded_at`` keeps state only for the last ``watermark`` of loads. A line that
-    is loaded weeks after its invoice date is not late for the stream: lateness is
-    measured on load time. Runs until the files present are processed.
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    """Append each distinct invoice row to ``sink_dir`` once, however late its file arrives.
+
+    Two rows are copies when every column is equal, NULLs included. Copies share their
+    load time, so each batch is compared with the stored rows of its own load times only,
+    which Parquet finds by its statistics. No state is kept, no row is ever too late, and a
+    batch that runs again after a failure adds nothing twice. Runs until the files
+    present are processed.
     """
-    reader = spark.readStream.schema(SCHEMAS["invoice_lines"])
+    schema = SCHEMAS["invoice_lines"]
+    spark.createDataFrame([], schema).write.mode("append").parquet(sink_dir)
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = batch.distinct().alias("new")
+        span = batch.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).first()
+        loaded = F.col("loaded_at")
+        stored = (batch.sparkSession.read.schema(schema).parquet(sink_dir)
+                  .where(loaded.isNull() | loaded.between(F.lit(span["first"]), F.lit(span["last"]))).alias("old"))
+        same = reduce(lambda a, b: a & b, (F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`")) for c in schema.names))
+        rows.join(stored, same, "left_anti").write.mode("append").parquet(sink_dir)
+
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    columns = stream.columns
-    # Watermarks need a zoned timestamp; the load time is stored without zone.
-    timed = stream.withColumn("_loaded_ts", stream["loaded_at"].cast("timestamp"))
-    deduped = (timed.withWatermark("_loaded_ts", watermark).dropDuplicates([*columns, "_loaded_ts"])
-               .select(*columns))
-    return (deduped.writeStream.format("parquet").outputMode("append")
-            .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    return (reader.parquet(source_dir).writeStream.foreachBatch(append)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
