@@ -22,7 +22,6 @@ def edge_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = materialize(edges.distinct(), "graph-edges")
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -33,11 +32,12 @@ def edge_components(edges: DataFrame) -> DataFrame:
         small = (small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b"))))
         edges = materialize(small.distinct(), "graph-edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")),
-                        F.bit_xor(F.xxhash64("b", "a"))).first()
-        if now == before:
+        # Done when every node points to one label only, and no label points anywhere.
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("labels")).unionByName(
+            edges.select(F.col("b").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("labels")))
+        unsettled = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("labels").alias("labels")).where("points + labels > 1")
+        if unsettled.limit(1).count() == 0:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-        before = now
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str) -> DataFrame:

@@ -1,7 +1,10 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.fill import fill_down
+from ledgerline.operators.occurrence import number_occurrences, number_occurrences_window
 from ledgerline.operators.period import latest_month_period, month_number_period, period_label
 from ledgerline.plans.declarations import FILL_DOWN_DECLARATIONS_SQL
 from ledgerline.plans.declared import HEADER_COLUMNS
@@ -42,3 +45,17 @@ def test_period_label(spark):
     p = spark.createDataFrame([(dt.date(2021, 7, 1), dt.date(2021, 7, 31))], "first_day date, last_day date")
     row = period_label(p).first()
     assert (row.week, row.label) == ("30", "01.07.2021 al 31.07.2021")
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_occurrences_do_not_depend_on_reused_exchanges(spark, reuse):
+    rows = spark.range(400_000).selectExpr("IF(id % 3 = 0, 'hot', CAST(id % 1000 AS string)) AS key", "hash(id) AS place", "id")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        order = [F.col("place"), F.col("id")]
+        found = number_occurrences(rows, ["key"], order).withColumnRenamed("occurrence", "found")
+        plain = number_occurrences_window(rows, ["key"], order).select("id", "occurrence")
+        assert found.join(plain, "id").where("found != occurrence").count() == 0
+        assert found.count() == 400_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
