@@ -1,9 +1,7 @@
 """Token ids of whole texts, encoded once per distinct word.
 
-Neither vocabulary lets a token span the border between a character and the white
-space after it, so a text's ids are those of its chunks in a row, and a chunk's ids are those
-of its words. A worker keeps the ids of the chunks and words it has seen, up to
-``CACHE_CHUNKS`` and ``CACHE_WORDS`` of them, and encodes only new words.
+A text's ids are those of its words in a row. A worker keeps the ids of the words it has seen,
+up to ``CACHE_WORDS`` of them, and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -19,20 +17,17 @@ from unicodedata import is_normalized
 import numpy as np
 import regex
 
-CACHE_CHUNKS = 400_000
-CACHE_WORDS = 700_000
+CACHE_WORDS = 900_000
 LONGEST_CACHED = 100
 
-#: Unicode white space, which is what \s means to the tokenizers; Python's own \s also takes 0x1C to 0x1F.
+#: Unicode white space, as the tokenizers see it; Python's own class also has 0x1C to 0x1F.
 SPACE = "\t-\r \x85\xa0  -     　"
-WORD_CHUNKS = re.compile(f"[^{SPACE}]+")
-SPACED_CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+_CHUNKS = re.compile(f"[^{SPACE}]+")
 
-
-#: What Python takes for white space, but the tokenizers do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 #: How byte-level vocabularies cut texts into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: What no Latin text holds, or what Python's own patterns class otherwise: separators, and numbers that are no digits.
+_NOT_PLAIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -45,66 +40,59 @@ def id_bytes(ids: Iterable[int]) -> bytes:
     return np.fromiter(ids, "<u4").tobytes()
 
 
-class ChunkEncoder:
+class WordSplitter:
+    """Cut texts into words as a vocabulary file says.
+
+    Latin texts go through Python's own patterns, which are much faster and agree there with the
+    vocabulary's. ``normal`` brings a text into the vocabulary's form: composed characters in lower case.
+    """
+
+    def __init__(self, vocabulary: str, normal: Callable[[str], str] | None):
+        steps = json.loads(vocabulary)["pre_tokenizer"].get("pretokenizers", [])
+        pattern = next((x["pattern"]["Regex"] for x in steps if x["type"] == "Split"), BYTE_LEVEL_WORDS)
+        self.exact, self.normal = regex.compile(pattern), normal
+        plain = pattern.replace(r"[^\s\p{L}\p{N}]", r"(?:[^\w\s]|_)").replace(r"[\p{L}]", r"\p{L}").replace(r"[\p{N}]", r"\p{N}")
+        self.plain = re.compile(plain.replace(r"\p{L}", r"[^\W\d_]").replace(r"\p{N}", r"\d"))
+
+    def words(self, text: str) -> list[str]:
+        if _NOT_PLAIN.search(text) is None and (self.normal is None or is_normalized("NFC", text)):
+            return self.plain.findall(text.lower() if self.normal else text)
+        if self.normal is None:
+            return self.exact.findall(text)
+        return [word for chunk in _CHUNKS.findall(text) for word in self.exact.findall(self.normal(chunk))]
+
+
+class WordEncoder:
     """Encode texts through ``encode_words``, which gives each new word's id bytes.
 
-    ``split`` cuts a chunk into its words. ``special`` holds strings that the tokenizer takes
-    out of a text before anything else; a text with one of them goes to ``encode_whole``.
+    ``special`` holds strings that the tokenizer takes out of a text before anything
+    else; a text with one of them goes to ``encode_whole``.
     """
 
-    def __init__(self, chunks: Callable[[str], list[str]], split: Callable[[str], list[str]],
-                 encode_words: Callable[[list[str]], list[bytes]], encode_whole: Callable[[str], bytes], special: list[str]):
-        self.chunks, self.split, self.encode_words, self.encode_whole = chunks, split, encode_words, encode_whole
-        self.special, self.known, self.words = special, {}, {}
+    def __init__(self, split: Callable[[str], list[str]], encode_words: Callable[[list[str]], list[bytes]],
+                 encode_whole: Callable[[str], bytes], special: list[str]):
+        self.split, self.encode_words, self.encode_whole, self.special = split, encode_words, encode_whole, special
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Id bytes of each text; a null text counts as empty."""
-        if len(self.known) > CACHE_CHUNKS:
+        if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        chunks = [self.chunks(text) if text else [] for text in texts]
-        new = list(set().union(*chunks) - self.known.keys())
-        split = [self.split(chunk) for chunk in new]
-        unseen = list(set().union(*split) - self.words.keys())
-        self.words.update(zip(unseen, self.encode_words(unseen), strict=True))
-        for chunk, own in zip(new, split, strict=True):
-            self.known[chunk] = b"".join(map(self.words.__getitem__, own))
-        out = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
-        for held, found in ((self.known, new), (self.words, unseen)):
-            for x in found:
-                if len(x) > LONGEST_CACHED:
-                    del held[x]
+        words = [self.split(text) if text else [] for text in texts]
+        new = list(set().union(*words).difference(self.known))  # a difference from keys() would walk all of them
+        self.known.update(zip(new, self.encode_words(new), strict=True))
+        out = [b"".join(map(self.known.__getitem__, own)) for own in words]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.known[word]
         for i, text in enumerate(texts):
             if text and any(x in text for x in self.special):
                 out[i] = self.encode_whole(text)
         return out
 
 
-def word_chunks(text: str) -> list[str]:
-    """A text's runs without white space."""
-    return WORD_CHUNKS.findall(text) if _SEPARATORS.search(text) else text.split()
-
-
-def lower_case(chunk: str, normal: Callable[[str], str]) -> str:
-    """What ``normal`` gives (composed characters in lower case), by Python's own functions where they agree.
-
-    They differ in capital sigma, which Python treats by its place in the word.
-    """
-    if chunk.isascii() or is_normalized("NFC", chunk) and "Σ" not in chunk:
-        return chunk.lower()
-    return normal(chunk)
-
-
-def plain_word(chunk: str, spaces: int = 0) -> list[str] | None:
-    """The words of a chunk of letters and perhaps one mark after them: most chunks need no pattern."""
-    if chunk[spaces:].isalpha():
-        return [chunk]
-    return [chunk[:-1], chunk[-1]] if chunk[-1] in ".,;:!?" and chunk[spaces:-1].isalpha() else None
-
-
 @lru_cache(maxsize=2)
-def library_encoder(vocabulary: str) -> ChunkEncoder:
+def library_encoder(vocabulary: str) -> WordEncoder:
     """Encoder of this worker for a vocabulary file's text, by the tokenizers library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -113,21 +101,15 @@ def library_encoder(vocabulary: str) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
-    steps = json.loads(vocabulary)["pre_tokenizer"].get("pretokenizers", [])
-    words = regex.compile(next((x["pattern"]["Regex"] for x in steps if x["type"] == "Split"), BYTE_LEVEL_WORDS))
-
-    def split(chunk: str) -> list[str]:
-        if normal is None:
-            return plain_word(chunk, chunk[0] == " ") or words.findall(chunk)
-        text = lower_case(chunk, normal)
-        # A text that a second normalization would change goes to the library as it is.
-        return (plain_word(text) or words.findall(text)) if lower_case(text, normal) == text else [chunk]
-
-    return ChunkEncoder(
-        word_chunks if normal else SPACED_CHUNKS.findall, split,
-        lambda new: [id_bytes(x.ids) for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)],
-        lambda text: id_bytes(tokenizer.encode(text, add_special_tokens=False).ids),
-        [x.content for x in tokenizer.get_added_tokens_decoder().values()])
+    splitter = WordSplitter(vocabulary, normal)
+
+    def whole(text: str) -> bytes:
+        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        return [id_bytes(x.ids) for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    return WordEncoder(splitter.words, encode_words, whole, [x.content for x in tokenizer.get_added_tokens_decoder().values()])
 
 
 def text_runs(texts: list[str | None], characters: int = 1 << 20) -> Iterable[tuple[int, list[str | None]]]:

@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.chunk_encoder import ChunkEncoder, id_bytes, lower_case, plain_word, text_runs, tokenizer_json, word_chunks
+from ledgerline.llm.chunk_encoder import WordEncoder, WordSplitter, id_bytes, text_runs, tokenizer_json
 from ledgerline.operators.stage import materialize
 from ledgerline.session import work_dir
 from ledgerline.tables import table_path
@@ -55,20 +55,13 @@ class WordMerger:
         self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self.word_end = model["end_of_word_suffix"] or ""
         self.special = {x["content"]: x["id"] for x in rules["added_tokens"]}
-        split = next(x for x in rules["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"])
         self.letters = byte_letters()
         self.tokens = [""] * (1 + max(*self.ids.values(), *self.special.values()))
         for token, i in [*self.ids.items(), *self.special.items()]:
             self.tokens[i] = token
         from tokenizers import Tokenizer
 
-        self.normalize = Tokenizer.from_str(vocabulary).normalizer.normalize_str
-
-    def split(self, chunk: str) -> list[str]:
-        """The words of a text without white space, in normal form."""
-        text = lower_case(chunk, self.normalize)
-        return plain_word(text) or self.words.findall(text)
+        self.split = WordSplitter(vocabulary, Tokenizer.from_str(vocabulary).normalizer.normalize_str).words
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: join the leftmost pair of the lowest rank again and again, in n log n steps."""
@@ -188,7 +181,7 @@ def _merger(vocabulary: str) -> WordMerger:
 
 
 @lru_cache(maxsize=2)
-def lexicon_encoder(vocabulary: str, path: str) -> ChunkEncoder:
+def lexicon_encoder(vocabulary: str, path: str) -> WordEncoder:
     """Encoder of this worker that looks words up in a transducer and merges those it lacks."""
     merger, lexicon = _merger(vocabulary), Transducer(path)
 
@@ -201,9 +194,9 @@ def lexicon_encoder(vocabulary: str, path: str) -> ChunkEncoder:
     def encode_whole(text: str) -> bytes:
         parts = special.split(text)
         return b"".join(id_bytes([merger.special[x]]) if x in merger.special
-                        else b"".join(b"".join(encode_words(merger.split(chunk))) for chunk in word_chunks(x)) for x in parts)
+                        else b"".join(encode_words(merger.split(x))) for x in parts)
 
-    return ChunkEncoder(word_chunks, merger.split, encode_words, encode_whole, list(merger.special))
+    return WordEncoder(merger.split, encode_words, encode_whole, list(merger.special))
 
 
 def frequent_words(documents: DataFrame, vocabulary: str, n: int = LEXICON_WORDS) -> list[str]:
@@ -217,17 +210,14 @@ def frequent_words(documents: DataFrame, vocabulary: str, n: int = LEXICON_WORDS
         merger, seen = _merger(vocabulary), Counter()
 
         def rows() -> pa.RecordBatch:
-            words: Counter[str] = Counter()
-            for chunk, times in seen.items():
-                for word in merger.split(chunk):
-                    words[word] += times
+            found = [pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())]
             seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "times"])
+            return pa.RecordBatch.from_arrays(found, ["word", "times"])
 
         for batch in batches:
             for _, texts in text_runs(batch.column("text").to_pylist()):
                 for text in texts:
-                    seen.update(word_chunks(text or ""))
+                    seen.update(merger.split(text or ""))
                 if len(seen) > COUNTED_WORDS:
                     yield rows()
         yield rows()

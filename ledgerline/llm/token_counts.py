@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.chunk_encoder import SPACE, ChunkEncoder, library_encoder, text_runs
+from ledgerline.llm.chunk_encoder import SPACE, WordEncoder, library_encoder, text_runs
 
 SEGMENT = 1000
 _BORDER = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
@@ -41,7 +41,7 @@ def build_sums(counts: list[int]) -> list[int]:
     return sums
 
 
-def apply_edit(encoder: ChunkEncoder, text: str, chars: list[int], sums: list[int], start: int, removed: int, inserted: str) -> tuple[str, int]:
+def apply_edit(encoder: WordEncoder, text: str, chars: list[int], sums: list[int], start: int, removed: int, inserted: str) -> tuple[str, int]:
     """Replace ``removed`` characters from ``start`` by ``inserted``; returns the new text and the characters encoded.
 
     ``chars`` and ``sums`` are updated in place. The new wording goes to the first segment touched. One that grows
@@ -74,7 +74,7 @@ def apply_edit(encoder: ChunkEncoder, text: str, chars: list[int], sums: list[in
     return text, end - begin
 
 
-def _state(encoder: ChunkEncoder, text: str) -> tuple[list[int], list[int]]:
+def _state(encoder: WordEncoder, text: str) -> tuple[list[int], list[int]]:
     parts = cut(text)
     counts = [len(ids) // 4 for ids in encoder.encode(parts)]
     return [len(part) for part in parts], build_sums(counts) if len(parts) > 1 else [0, *counts]
