@@ -1,4 +1,5 @@
 import os
+from functools import lru_cache
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,9 +10,13 @@ from ledgerline.llm.chunk_encoder import library_encoder, tokenizer_json
 from ledgerline.llm.token_counts import apply_edit, build_sums, count_tokens, cut, edit_tokens
 
 
+@lru_cache
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def plain_count(text):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return len(tokenizer.encode(text, add_special_tokens=False).ids)
+    return len(tokenizer().encode(text, add_special_tokens=False).ids)
 
 
 WORDING = st.text("ab '\n.é1", max_size=60)
