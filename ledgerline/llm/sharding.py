@@ -26,7 +26,7 @@ from ledgerline.operators.stage import materialize
 from ledgerline.tables import table_path
 
 SHARDS = 16
-SLOT_BLOCK = 50_000
+SLOT_BLOCK = 5_000
 #: The largest population that numpy's own generator takes.
 _NUMPY_LIMIT = 1_000_000_000
 
