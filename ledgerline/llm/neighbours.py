@@ -46,10 +46,10 @@ def neighbour_graph(vectors: np.ndarray) -> np.ndarray:
     """Edges (one row each) from every unit vector to its nearest others."""
     found = []
     k = min(GRAPH_NEIGHBOURS, len(vectors) - 1)
-    for start in range(0, len(vectors), 1024):
-        scores = vectors[start:start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 128):  # a block's scores are 8 MB for the largest sample
+        scores = vectors[start:start + 128] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -2
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())
     return np.stack([np.repeat(np.arange(len(vectors)), k), np.concatenate(found).ravel()], axis=1)
 
 
