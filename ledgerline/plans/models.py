@@ -22,12 +22,13 @@ STRATEGIES = ("own_code", "code_map", "prefix_map", "description_vote", "family_
 
 
 def product_features(lines: DataFrame) -> DataFrame:
-    """Per (country, product): its most frequent invoice code, that code's 6-digit prefix,
-    and the product family (first three characters)."""
-    codes = (audited_invoice_lines(lines).where(F.col("product").isNotNull() & F.col("hts").isNotNull()
-                                                & (F.col("hts") != ""))
-             .groupBy("country", "product", "hts").agg(F.count("*").alias("n"))
-             .groupBy("country", "product").agg(F.max_by("hts", F.struct("n", F.col("hts"))).alias("invoice_code")))
+    """Per invoiced (country, product): its most frequent invoice code, that code's 6-digit prefix,
+    and the product family (first three characters). Products without any code keep NULL for both codes."""
+    code = F.when(F.col("hts") != "", F.col("hts"))
+    codes = (audited_invoice_lines(lines).where(F.col("product").isNotNull())
+             .groupBy("country", "product", code.alias("code")).agg(F.count("*").alias("n"))
+             .groupBy("country", "product").agg(
+                 F.max_by("code", F.when(F.col("code").isNotNull(), F.struct("n", "code"))).alias("invoice_code")))
     return codes.select("country", "product", "invoice_code",
                         F.substring("invoice_code", 1, 6).alias("prefix"),
                         F.substring("product", 1, 3).alias("family"))
@@ -108,7 +109,7 @@ def suggest(df: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
         F.struct((F.lit(0.0) - F.coalesce(F.col(f"acc_{s}"), F.lit(0.0))).alias("rank"), F.lit(i).alias("order"),
                  F.lit(s).alias("strategy"), F.col(s).alias("code"), F.col(f"acc_{s}").alias("accuracy"))
         for i, s in enumerate(STRATEGIES)]))
-    best = F.filter(ranked, lambda c: c["code"].isNotNull())[0]
+    best = F.get(F.filter(ranked, lambda c: c["code"].isNotNull()), 0)
     return cands.select(*df.columns, best["code"].alias("suggested_hts"), best["strategy"].alias("strategy"),
                         best["accuracy"].alias("expected_accuracy"))
 
@@ -123,15 +124,21 @@ def _labelled_products(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str, share: float = 0.2) -> DataFrame:
-    """Accuracy on products held out of training (split by a hash of the product)."""
+    """Accuracy on products held out of training (split by a hash of the product).
+
+    Both accuracies are shares of all held-out products, so a missing suggestion or invoice code counts
+    as wrong; ``coded_accuracy`` is that of the suggestions for products with an invoice code.
+    """
     known, _ = _labelled_products(Tables(spark, tables_dir))
     bucket = F.abs(F.xxhash64("country", "product")) % 100
     train, test = known.where(bucket >= int(share * 100)), known.where(bucket < int(share * 100))
     scored = suggest(test, fit_suggestions(train))
+    right, code_right = (F.coalesce(F.col(c) == F.col("master_hts"), F.lit(False)).cast("double")
+                         for c in ("suggested_hts", "invoice_code"))
     return scored.groupBy("country").agg(
-        F.count("*").alias("products"),
-        F.avg((F.col("suggested_hts") == F.col("master_hts")).cast("double")).alias("accuracy"),
-        F.avg((F.col("invoice_code") == F.col("master_hts")).cast("double")).alias("invoice_code_accuracy"))
+        F.count("*").alias("products"), F.avg(right).alias("accuracy"), F.avg(code_right).alias("invoice_code_accuracy"),
+        F.count("invoice_code").alias("coded_products"),
+        F.avg(F.when(F.col("invoice_code").isNotNull(), right)).alias("coded_accuracy"))
 
 
 def hts_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:

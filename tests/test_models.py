@@ -9,6 +9,7 @@ def test_suggestions_beat_or_match_the_invoice_code_on_held_out_products(spark,
     for row in mo.holdout_accuracy(spark, sf001).collect():
         assert row.accuracy >= row.invoice_code_accuracy
         assert row.accuracy > 0.9
+        assert round(row.coded_accuracy * row.coded_products) >= round(row.invoice_code_accuracy * row.products)
 
 
 def test_every_unclassified_product_gets_one_suggestion(spark, sf001):
@@ -17,6 +18,18 @@ def test_every_unclassified_product_gets_one_suggestion(spark, sf001):
     assert out.where(F.col("suggested_hts").isNull() & F.col("invoice_code").isNotNull()).count() == 0
 
 
+def test_products_invoiced_without_a_code_are_kept_and_get_suggestions(spark):
+    # Made-up lines for the test.
+    lines = spark.createDataFrame(
+        [("PE", "AAA1", "11112222"), ("PE", "AAA1", None), ("PE", "AAA1", ""), ("PE", "AAA1", ""), ("PE", "AAA2", None), ("PE", "AAA2", ""),
+         ("PE", "BBB1", ""), ("PE", None, "11112222"), ("US", "CCC1", None)], "ship_to_country string, product_no string, hts string")
+    feats = mo.product_features(lines).withColumn("description", F.lit(None).cast("string"))
+    assert {r["product"]: r.invoice_code for r in feats.collect()} == {"AAA1": "11112222", "AAA2": None, "BBB1": None}
+    known, unknown = feats.where("product = 'AAA1'").withColumn("master_hts", F.lit("99998888")), feats.where("product != 'AAA1'")
+    found = {r["product"]: (r.suggested_hts, r.strategy) for r in mo.suggest(unknown, mo.fit_suggestions(known)).collect()}
+    assert found == {"AAA2": ("99998888", "family_map"), "BBB1": (None, None)}
+
+
 def test_risk_model_ranks_held_out_month(spark, sf001):
     scored, auc = mo.discrepancy_scores(Tables(spark, sf001))
     assert auc > 0.6
