@@ -6,8 +6,8 @@ part, and inserting or deleting one adds or subtracts its vector, so a fingerpri
 edits without the rest of the text.
 
 A vector has two parts. ``EXACT_LANES`` lanes of 64 random bits decide equality. ``SKETCH_LANES``
-lanes of 16 bits hold signed counts of the paragraph's word triples; the cosine
-of two documents' counts estimates how much of their wording they share.
+lanes of 32 bits hold signed counts of the paragraph's word triples, enough for any text that fits
+into a row; the cosine of two documents' counts estimates how much of their wording they share.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ EXACT_LANES = 4
 SKETCH_LANES = 256
 WORDS = 3
 
-BYTES = 8 * EXACT_LANES + 2 * SKETCH_LANES
+BYTES = 8 * EXACT_LANES + 4 * SKETCH_LANES
 
 _RANDOM = np.random.default_rng(11)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 64, (2, 256), dtype=np.uint64)
@@ -56,14 +56,14 @@ def fingerprint_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
         shingles, counts = shingle_hashes(*word_hashes(data, np.append(starts, len(data))), WORDS)
         place = np.repeat(texts, counts) * SKETCH_LANES + (shingles & np.uint64(SKETCH_LANES - 1)).astype(np.int64)
         signs = np.where(shingles >> np.uint64(63), 1, -1)
-        sketch = np.bincount(place, signs, (len(offsets) - 1) * SKETCH_LANES).astype(np.int64).astype("<u2").reshape(-1, SKETCH_LANES)
+        sketch = np.bincount(place, signs, (len(offsets) - 1) * SKETCH_LANES).astype(np.int64).astype("<u4").reshape(-1, SKETCH_LANES)
         out += [a.tobytes() + b.tobytes() for a, b in zip(exact.astype("<u8"), sketch, strict=True)]
     return out
 
 
 def _lanes(fingerprints: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     rows = np.frombuffer(b"".join(fingerprints), np.uint8).reshape(-1, BYTES)
-    return rows[:, :8 * EXACT_LANES].copy().view("<u8"), rows[:, 8 * EXACT_LANES:].copy().view("<u2")
+    return rows[:, :8 * EXACT_LANES].copy().view("<u8"), rows[:, 8 * EXACT_LANES:].copy().view("<u4")
 
 
 def combine(left: list[bytes], right: list[bytes], remove: bool = False) -> list[bytes]:
@@ -85,7 +85,7 @@ def likeness(left: list[bytes], right: list[bytes]) -> np.ndarray:
     if not left:
         return np.zeros(0)
     (_, a), (_, b) = _lanes(left), _lanes(right)
-    a, b = a.view("<i2").astype(np.float64), b.view("<i2").astype(np.float64)
+    a, b = a.view("<i4").astype(np.float64), b.view("<i4").astype(np.float64)
     sizes = np.sqrt((a * a).sum(1) * (b * b).sum(1))
     cosine = np.divide((a * b).sum(1), sizes, out=np.zeros(len(a)), where=sizes > 0)
     same = np.array([x == y for x, y in zip(left, right, strict=True)])

@@ -33,6 +33,13 @@ def test_likeness_follows_shared_wording():
     assert likeness(prints("", "", "a"), prints(None, "a", "")).tolist() == [1, 0, 0]
 
 
+def test_likeness_of_a_text_that_repeats_one_word_very_often():
+    text = "long " * 300_000
+    edited = text[:1_000_000] + "another ending of this text"
+    assert likeness(prints(text), prints(edited))[0] > 0.99
+    assert likeness(prints(text), combine(prints(text), prints(text)))[0] > 0.99
+
+
 def test_tables_with_odd_rows(spark):
     df = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (None, "long " * 300_000, "y")], "doc_id long, text string, near string")
     found = add_likeness(add_fingerprints(df, {"print": "text"}), {"near": ("print", "print")}).collect()
