@@ -45,7 +45,7 @@ def _words(df: DataFrame) -> DataFrame:
     """Distinct lower-case words of each product's description."""
     return (df.select("country", "product", F.explode(F.split(F.lower(F.coalesce("description", F.lit(""))),
                                                                r"[^a-z0-9]+")).alias("word"))
-            .where(F.length("word") > 1).distinct())
+            .where(F.length("word") > 0).distinct())
 
 
 def _word_table(train: DataFrame) -> DataFrame:

@@ -30,6 +30,17 @@ def test_products_invoiced_without_a_code_are_kept_and_get_suggestions(spark):
     assert found == {"AAA2": ("99998888", "family_map"), "BBB1": (None, None)}
 
 
+def test_words_of_one_letter_tell_products_apart(spark):
+    # Made-up products for the test; only the last letter of the description differs.
+    rows = [("PE", "AAA1", "adapter a", None, None, "AAA", "1111"), ("PE", "BBB1", "adapter b", None, None, "BBB", "2222"),
+            ("PE", "CCC1", "adapter a", None, None, "CCC", None), ("PE", "DDD1", "adapter b", None, None, "DDD", None)]
+    names = ["country", "product", "description", "invoice_code", "prefix", "family", "master_hts"]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    model = mo.fit_suggestions(df.where("master_hts IS NOT NULL"))
+    found = {r["product"]: r.suggested_hts for r in mo.suggest(df.where("master_hts IS NULL").drop("master_hts"), model).collect()}
+    assert found == {"CCC1": "1111", "DDD1": "2222"}
+
+
 def test_risk_model_ranks_held_out_month(spark, sf001):
     scored, auc = mo.discrepancy_scores(Tables(spark, sf001))
     assert auc > 0.6
