@@ -4,8 +4,8 @@ A bounded sample of the vectors gives a neighbour graph. The graph is cut into e
 halves again and again, each time where few neighbours are torn apart, and a small
 classifier learns which part a vector belongs to. All vectors are then indexed under their most
 probable part. A query looks into its several most probable parts, and what it finds there is
-ranked by exact cosine. How many parts are enough is measured on the sample: few where vectors
-lie in clusters, most of them where vectors hardly have any structure.
+ranked by exact cosine. How many parts are enough is measured on as many other vectors, which the
+classifier has not seen: few where vectors lie in clusters, most of them where vectors hardly have any structure.
 
 Equal vectors are one entry of the index with their smallest ids, so masses of copies cost
 nothing. Large parts are cut into blocks, each searched by a task of its own.
@@ -28,7 +28,7 @@ NEAREST = 5
 SAMPLE_VECTORS = 8192
 PART_VECTORS = 1000
 MOST_PARTS = SAMPLE_VECTORS // 64
-#: Share of the sample's own neighbours that the probed parts must hold; it sets how many parts a query looks into.
+#: Share of the neighbours among unseen vectors that the probed parts must hold; it sets how many parts a query looks into.
 PROBED_SHARE = 0.97
 BLOCK_VECTORS = 4096
 GRAPH_NEIGHBOURS = 10
@@ -112,15 +112,20 @@ class Router:
 
 
 def fit_router(sample: np.ndarray, vectors: int) -> Router:
-    """Learn parts for a table of so many distinct vectors from a sample of them."""
-    wanted = min(MOST_PARTS, max(1, vectors // PART_VECTORS), max(1, len(sample) // 64))
-    parts = 1 << (wanted.bit_length() - 1)
+    """Learn parts for a table of so many distinct vectors from every other vector of a sample of them.
+
+    The rest of the sample sets how many parts a query looks into. A classifier places the vectors
+    it has learned from better than others, so these would make too few parts look enough.
+    """
     unit = _unit(sample) if len(sample) else sample
+    learned, unseen = unit[::2], unit[1::2]
+    wanted = min(MOST_PARTS, max(1, vectors // PART_VECTORS), max(1, len(learned) // 64))
+    parts = 1 << (wanted.bit_length() - 1)
     if parts == 1:
-        return Router(unit, np.zeros(len(unit), np.int64), 1)
-    edges = neighbour_graph(unit)
-    router = Router(unit, balanced_parts(edges, len(unit), parts), parts)
-    ranked = router.most_probable(unit, parts)
+        return Router(learned, np.zeros(len(learned), np.int64), 1)
+    router = Router(learned, balanced_parts(neighbour_graph(learned), len(learned), parts), parts)
+    edges = neighbour_graph(unseen)
+    ranked = router.most_probable(unseen, parts)
     place = np.argsort(ranked, axis=1)[edges[:, 0], ranked[edges[:, 1], 0]]
     router.probes = 1 + int(np.quantile(place, PROBED_SHARE, method="higher"))
     return router
@@ -177,7 +182,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEAREST) -> Da
     take no part, nor do those of another length than most, nor rows without vec_id. Repeated rows are one. An id with several vectors is
     found by the nearest of them, and asks once for each.
 
-    The parts are learned from ``SAMPLE_VECTORS`` distinct vectors, and there is one for each ``PART_VECTORS`` up to ``MOST_PARTS``; beyond
+    The parts are learned from ``SAMPLE_VECTORS`` distinct vectors and tried on as many others, and there is one for each ``PART_VECTORS`` up to ``MOST_PARTS``; beyond
     that, parts grow and are searched in more blocks.
     """
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where("vec_id IS NOT NULL AND " + USABLE.format("vector"))
@@ -188,7 +193,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEAREST) -> Da
     first = usable.dropDuplicates(["key", "vec_id"]).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     known = materialize(first.groupBy("key").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.any_value("vector").alias("vector")), "vectors")
 
-    sample = known.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_VECTORS).select("vector").toArrow()
+    sample = known.orderBy(F.xxhash64("key"), "key").limit(2 * SAMPLE_VECTORS).select("vector").toArrow()
     router = fit_router(_matrix(sample.column("vector")) if len(sample) else np.zeros((0, 1)), known.count())
     schema = "key string, ids array<long>, vector array<double>, part int"
     indexed = materialize(known.mapInArrow(_route(router, 1), schema), "vector-parts")

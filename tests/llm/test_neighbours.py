@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from ledgerline.llm.neighbours import balanced_parts, embedding_neighbours, fit_router, nearest_neighbours, neighbour_graph
+from ledgerline.llm.neighbours import PROBED_SHARE, SAMPLE_VECTORS, balanced_parts, embedding_neighbours, fit_router, nearest_neighbours, neighbour_graph
 
 
 def brute_force(rows, asks, k=5):
@@ -44,6 +44,18 @@ def test_cuts_are_balanced_and_follow_clusters():
     assert router.weights.shape[1] == 4 and router.probes <= 2
 
 
+def test_probed_parts_hold_the_neighbours_of_vectors_outside_the_sample():
+    vectors = np.random.default_rng(5).standard_normal((40_000, 768)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    router = fit_router(vectors[:2 * SAMPLE_VECTORS].astype(np.float64), 1_000_000)
+    others = vectors[2 * SAMPLE_VECTORS:]
+    scores = others[:1000] @ others.T
+    scores[np.arange(1000), np.arange(1000)] = -2
+    nearest = np.argpartition(-scores, 5, axis=1)[:, :5]
+    probed, home = router.most_probable(others[:1000], router.probes), router.most_probable(others, 1)[:, 0]
+    assert (home[nearest][:, :, None] == probed[:, None, :]).any(2).mean() >= PROBED_SHARE
+
+
 def test_recall_on_given_embeddings(spark, tiny):
     tables = tiny.replace("sf0.001", "sf0.1")
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{tables}/embeddings.parquet").collect()]
