@@ -8,7 +8,7 @@ ranked by exact cosine. How many parts are enough is measured on as many other v
 classifier has not seen: few where vectors lie in clusters, most of them where vectors hardly have any structure.
 
 Equal vectors are one entry of the index with their smallest ids, so masses of copies cost
-nothing. Large parts are cut into blocks, each searched by a task of its own.
+nothing. Large parts are cut into blocks, and so are the queries sent to a part; each pair of blocks is searched on its own.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import sorted_groups
@@ -148,9 +148,32 @@ def _route(router: Router, n: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
+def _block_counts(rows: DataFrame, parts: int) -> Column:
+    """How many blocks of about ``BLOCK_VECTORS`` rows the part in column ``part`` is cut into."""
+    found = {r.part: -(-r["count"] // BLOCK_VECTORS) for r in rows.groupBy("part").count().collect()}
+    return F.element_at(F.array(*(F.lit(found.get(i, 1)).cast("long") for i in range(parts))), F.col("part") + 1)
+
+
+def in_blocks(indexed: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
+    """Bring each query (``asks``) together with every indexed vector of its part once, in groups of bounded size.
+
+    Both sides of a part are cut into blocks, and a group (part, block, ask_block) holds one block of each.
+    """
+    blocks, ask_blocks = _block_counts(indexed, parts), _block_counts(asked, parts)
+
+    def own(n: Column) -> Column:
+        return F.pmod(F.xxhash64("key"), n)
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+    return (indexed.withColumn("block", own(blocks)).withColumn("ask_block", every(ask_blocks)).withColumn("asks", F.lit(False))
+            .unionByName(asked.withColumn("block", every(blocks)).withColumn("ask_block", own(ask_blocks)).withColumn("asks", F.lit(True))))
+
+
 def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["part", "block"]):
+        for group in sorted_groups(batches, ["part", "block", "ask_block"]):
             asks = np.array(group.column("asks").to_pylist())
             rows, asked = group.filter(pa.array(~asks)), group.filter(pa.array(asks))
             if not len(rows) or not len(asked):
@@ -197,14 +220,11 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = NEAREST) -> Da
     router = fit_router(_matrix(sample.column("vector")) if len(sample) else np.zeros((0, 1)), known.count())
     schema = "key string, ids array<long>, vector array<double>, part int"
     indexed = materialize(known.mapInArrow(_route(router, 1), schema), "vector-parts")
-    blocks = {r.part: -(-r["count"] // BLOCK_VECTORS) for r in indexed.groupBy("part").count().collect()}
-    n_blocks = F.element_at(F.array(*(F.lit(blocks.get(i, 1)) for i in range(router.weights.shape[1]))), F.col("part") + 1)
 
     asking = usable.where(queries).select("vec_id", "key").distinct()
     asked = known.join(asking.select("key").distinct(), "key", "left_semi").mapInArrow(_route(router, router.probes), schema)
-    sent = (indexed.withColumn("block", F.pmod(F.xxhash64("key"), n_blocks)).withColumn("asks", F.lit(False))
-            .unionByName(asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks.cast("long") - 1))).withColumn("asks", F.lit(True))))
-    found = (sent.repartition("part", "block").sortWithinPartitions("part", "block")
+    groups = ["part", "block", "ask_block"]
+    found = (in_blocks(indexed, asked, router.weights.shape[1]).repartition(*groups).sortWithinPartitions(*groups)
              .mapInArrow(_search(k + 1), "key string, score double, ids array<long>"))
     best = found.select("key", "score", F.explode("ids").alias("vec_id")).groupBy("key", "vec_id").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from ledgerline.llm import neighbours
 from ledgerline.llm.neighbours import PROBED_SHARE, SAMPLE_VECTORS, balanced_parts, embedding_neighbours, fit_router, nearest_neighbours, neighbour_graph
 
 
@@ -67,6 +68,23 @@ def test_recall_on_given_embeddings(spark, tiny):
     assert all(abs(scores[q, i] - s) < 1e-12 for q, own in found.items() for i, s in own if (q, i) in scores)
 
 
+def test_many_queries_of_one_part_are_searched_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 100)
+    indexed = spark.range(1000).selectExpr("cast(id as string) AS key", "cast(id % 2 as int) AS part")
+    asked = spark.range(2000).selectExpr("cast(id as string) AS key", "0 AS part")
+    groups = {}
+    for r in neighbours.in_blocks(indexed, asked, 2).collect():
+        groups.setdefault((r.part, r.block, r.ask_block), ([], []))[r.asks].append(r.key)
+    assert max(len(rows) for group in groups.values() for rows in group) < 200
+    met = [(one, ask) for known, asks in groups.values() for one in known for ask in asks]
+    assert len(met) == len(set(met)) == 500 * 2000
+
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).standard_normal((600, 8)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    expected, found = brute_force(rows, lambda i: True), results(nearest_neighbours(df, "true"))
+    assert {q: [i for i, _ in own] for q, own in found.items()} == {q: [i for i, _ in own] for q, own in expected.items()}
+
+
 def test_odd_vectors_ties_and_copies(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, None), (2, []), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]), (None, [1.0, 0.0]), (7, [1.0, 2.0, 3.0]),
