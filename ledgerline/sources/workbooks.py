@@ -1,9 +1,8 @@
 """Declaration workbooks (.xlsx) read on the executors, one file per task.
 
 Spark has no spreadsheet source, so files are read with ``binaryFile`` and each
-file's sheet is decoded inside an Arrow-batched pandas UDF with ``zipfile`` and
-``xml.etree``: shared and inline strings, skipped cells and formula strings. A
-sheet holds at most 1,048,576 rows, which bounds the work of one task. The
+file's sheet is decoded row by row with ``zipfile`` and ``xml.etree``: shared and
+inline strings, skipped cells and formula strings. Spark gets the rows in small batches. A sheet holds at most 1,048,576 rows, which bounds the work of one task. The
 decoded rows carry their file and sheet row number, so row order survives as data.
 """
 
@@ -12,12 +11,13 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Callable, Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.tables import SCHEMAS
 
@@ -26,11 +26,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
-ROWS_TYPE = T.ArrayType(T.StructType([
-    T.StructField("sheet", T.StringType()),
-    T.StructField("row_no", T.LongType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-]))
+ROWS_SCHEMA = "source_file string, sheet string, row_no long, cells array<string>"
+BATCH_ROWS = 2000
 
 
 def column_index(letters: str) -> int:
@@ -45,8 +42,8 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def sheet_rows(content: bytes, sheet: str | None = None) -> list[dict]:
-    """Rows of one sheet (the first when ``sheet`` is None) as dicts of sheet, row_no, cells."""
+def iter_sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[dict]:
+    """Rows of one sheet (the first when ``sheet`` is None) as dicts of sheet, row_no, cells, read one at a time."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
         sheets = workbook.findall("m:sheets/m:sheet", _NS)
@@ -60,32 +57,47 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> list[dict]:
         if "xl/sharedStrings.xml" in book.namelist():
             strings = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in strings.findall("m:si", _NS)]
-        data = ElementTree.fromstring(book.read(path))
-    out = []
-    for row in data.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for cell in row.findall("m:c", _NS):
-            letters, _ = _REF.match(cell.get("r")).groups()
-            kind = cell.get("t")
-            if kind == "inlineStr":
-                node = cell.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            else:
-                v = cell.find("m:v", _NS)
-                value = None if v is None else v.text
-                if kind == "s" and value is not None:
-                    value = shared[int(value)]
-            values[column_index(letters)] = value
-        width = max(values) + 1 if values else 0
-        out.append({"sheet": chosen.get("name"), "row_no": int(row.get("r")),
-                    "cells": [values.get(i) for i in range(width)]})
-    return out
-
-
-def _decoder(sheet: str | None):
-    @F.pandas_udf(ROWS_TYPE)
-    def decode(contents: pd.Series) -> pd.Series:
-        return contents.map(lambda c: sheet_rows(bytes(c), sheet))
+        with book.open(path) as data:
+            rows = None
+            for event, node in ElementTree.iterparse(data, ("start", "end")):
+                if event == "start" and node.tag == f"{{{_NS['m']}}}sheetData":
+                    rows = node
+                elif event == "end" and node.tag == f"{{{_NS['m']}}}row":
+                    yield {"sheet": chosen.get("name"), "row_no": int(node.get("r")), "cells": _cells(node, shared)}
+                    rows.clear()
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    values: dict[int, str | None] = {}
+    for cell in row.findall("m:c", _NS):
+        letters, _ = _REF.match(cell.get("r")).groups()
+        kind = cell.get("t")
+        if kind == "inlineStr":
+            node = cell.find("m:is", _NS)
+            value = _text(node) if node is not None else None
+        else:
+            v = cell.find("m:v", _NS)
+            value = None if v is None else v.text
+            if kind == "s" and value is not None:
+                value = shared[int(value)]
+        values[column_index(letters)] = value
+    return [values.get(i) for i in range(max(values) + 1 if values else 0)]
+
+
+def sheet_rows(content: bytes, sheet: str | None = None) -> list[dict]:
+    """All rows of one sheet at once."""
+    return list(iter_sheet_rows(content, sheet))
+
+
+def _decoder(sheet: str | None, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns, strict=True):
+                for rows in batched(iter_sheet_rows(content.as_py(), sheet), size):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name.as_py()] * len(rows), pa.string()), pa.array([r["sheet"] for r in rows], pa.string()),
+                         pa.array([r["row_no"] for r in rows], pa.int64()), pa.array([r["cells"] for r in rows], pa.list_(pa.string()))],
+                        ["source_file", "sheet", "row_no", "cells"])
     return decode
 
 
@@ -94,9 +106,8 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None, ski
     rows numbered up to ``skip_rows`` (banner and header) are left out."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     name = F.element_at(F.split(F.col("path"), "/"), -1)
-    rows = files.select(name.alias("source_file"), F.explode(_decoder(sheet)(F.col("content"))).alias("r"))
-    return (rows.select("source_file", "r.sheet", "r.row_no", "r.cells")
-            .where(F.col("row_no") > skip_rows))
+    rows = files.select(name.alias("source_file"), "content").mapInArrow(_decoder(sheet, BATCH_ROWS), ROWS_SCHEMA)
+    return rows.where(F.col("row_no") > skip_rows)
 
 
 def sheet_widths(rows: DataFrame) -> DataFrame:

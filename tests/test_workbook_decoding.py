@@ -1,7 +1,9 @@
 import io
 import zipfile
 
-from ledgerline.sources.workbooks import column_index, sheet_rows
+import pyarrow as pa
+
+from ledgerline.sources.workbooks import _decoder, column_index, sheet_rows
 
 WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -52,3 +54,8 @@ def test_shared_inline_numeric_and_skipped_cells():
 
 def test_first_sheet_is_the_default():
     assert sheet_rows(_book())[0]["cells"] == ["cover"]
+
+
+def test_rows_come_in_small_batches():
+    files = pa.RecordBatch.from_pydict({"source_file": ["a.xlsx"], "content": [_book()]})
+    assert [b.column("row_no").to_pylist() for b in _decoder("Sheet1", 1)(iter([files]))] == [[3], [4]]
