@@ -121,3 +121,29 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np
         sums[:len(part)] += part
     keep = (left >= size) | (place == 0)
     return mix(sums[keep]), np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+
+
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+    """A table that says for each byte whether it lies in one of the inclusive ranges."""
+    out = np.zeros(256, bool)
+    for low, high in ranges:
+        out[low:high + 1] = True
+    return out
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] = _LOWER[97:123]
+
+
+def terms(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All longest runs of the bytes in ``inside``, A-Z in lower case, and each row's number of them."""
+    keep = inside[data]
+    first = keep.copy()
+    first[1:] &= ~keep[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    first[heads] = keep[heads]
+    starts = np.flatnonzero(first)
+    body = _LOWER[data[keep]]
+    stops = np.append((np.cumsum(keep) - 1)[starts], len(body)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(stops), pa.py_buffer(body)])
+    return words, np.diff(np.searchsorted(starts, offsets))
