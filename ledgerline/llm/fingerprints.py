@@ -7,7 +7,8 @@ edits without the rest of the text.
 
 A vector has two parts. ``EXACT_LANES`` lanes of 64 random bits decide equality. ``SKETCH_LANES``
 lanes of 32 bits hold signed counts of the paragraph's word triples, enough for any text that fits
-into a row; the cosine of two documents' counts estimates how much of their wording they share.
+into a row; the cosine of two documents' counts estimates how much of their wording they share. Words of
+48 bytes and more also count by their runs of nine bytes, for writing without white space.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledgerline.llm.textbytes import mix, shingle_hashes, span_hashes, text_slices, word_hashes
+from ledgerline.llm.textbytes import mix, long_word_runs, shingle_hashes, span_hashes, text_slices, word_hashes
 
 EXACT_LANES = 4
 SKETCH_LANES = 256
@@ -32,6 +33,13 @@ _BYTE_VALUES = _RANDOM.integers(1, 1 << 64, (2, 256), dtype=np.uint64)
 _LANE_KEYS = _RANDOM.integers(1, 1 << 64, (2, EXACT_LANES), dtype=np.uint64) | np.uint64(1)
 
 
+def _signed_counts(texts: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
+    """Each text's sum of signs in every lane; a hash chooses both the lane and the sign."""
+    place = texts * SKETCH_LANES + (hashes & np.uint64(SKETCH_LANES - 1)).astype(np.int64)
+    signs = np.where(hashes >> np.uint64(63), 1, -1)
+    return np.bincount(place, signs, n_texts * SKETCH_LANES).astype(np.int64).reshape(-1, SKETCH_LANES)
+
+
 def fingerprint_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Fingerprint of each whole text. Paragraphs are lines; a null text is an empty one."""
     out = []
@@ -54,9 +62,10 @@ def fingerprint_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
             exact[:, i] = np.add.reduceat(lane, first)
 
         shingles, counts = shingle_hashes(*word_hashes(data, np.append(starts, len(data))), WORDS)
-        place = np.repeat(texts, counts) * SKETCH_LANES + (shingles & np.uint64(SKETCH_LANES - 1)).astype(np.int64)
-        signs = np.where(shingles >> np.uint64(63), 1, -1)
-        sketch = np.bincount(place, signs, (len(offsets) - 1) * SKETCH_LANES).astype(np.int64).astype("<u4").reshape(-1, SKETCH_LANES)
+        sketch = _signed_counts(np.repeat(texts, counts), shingles, len(offsets) - 1)
+        for rows, runs in long_word_runs(data, offsets):
+            sketch += _signed_counts(rows, runs, len(offsets) - 1)
+        sketch = sketch.astype("<u4")
         out += [a.tobytes() + b.tobytes() for a, b in zip(exact.astype("<u8"), sketch, strict=True)]
     return out
 

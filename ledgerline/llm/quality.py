@@ -24,7 +24,8 @@ from ledgerline.tables import table_path
 
 BUCKET_BITS = 17
 DIMENSIONS = 8
-TRAINING_DOCUMENTS = 5000
+#: Labelled documents to learn from, and different features of each: of longer texts, a part chosen by hash.
+TRAINING_DOCUMENTS, TRAINING_FEATURES = 5000, 4096
 EPOCHS = 4
 RATE = 0.5
 ACCEPTED_SCORE = 0.3
@@ -60,17 +61,26 @@ def feature_groups(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.n
         yield (codes[left >= size] * _FACTOR >> _SHIFT).astype(np.int64), np.maximum(lengths - size + 1, 0)
 
 
-def _bags(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct features and their shares."""
-    for text in texts:
-        for _, data, offsets in text_slices(pa.array([text], pa.string())):
-            rows = np.concatenate([[_ALWAYS], *(found for found, _ in feature_groups(data, offsets))])
-            found, times = np.unique(rows, return_counts=True)
-            yield found.astype(np.int32), (times / len(rows)).astype(np.float32)
+def feature_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct features and their shares, up to ``TRAINING_FEATURES``."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    rows = np.concatenate([[_ALWAYS], *(found for found, _ in feature_groups(data, np.array([0, len(data)])))])
+    found, times = np.unique(rows, return_counts=True)
+    if len(found) > TRAINING_FEATURES:
+        chosen = np.sort(np.argsort(mix(found.astype(np.uint64) + np.uint64(1)))[:TRAINING_FEATURES])
+        found, times = found[chosen], times[chosen]
+    return found.astype(np.int32), (times / times.sum()).astype(np.float32)
 
 
-def train_weights(texts: list[str | None], labels: np.ndarray, seed: int = 1) -> np.ndarray:
-    """Train on texts labelled 0 or 1; returns what each table row adds to the log-odds of label 1.
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bags = [feature_bag(text.as_py()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array([b[0] for b in bags], pa.list_(pa.int32())),
+                                          pa.array([b[1] for b in bags], pa.list_(pa.float32()))], ["doc_id", "quality", "features", "shares"])
+
+
+def train_weights(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 1) -> np.ndarray:
+    """Train on the features of texts labelled 0 or 1; returns what each table row adds to the log-odds of label 1.
 
     Without examples of both labels every row adds nothing, and all texts score 0.5.
     """
@@ -79,7 +89,6 @@ def train_weights(texts: list[str | None], labels: np.ndarray, seed: int = 1) ->
     layer = np.zeros((2, DIMENSIONS), np.float32)
     if len(np.unique(labels)) < 2:
         return np.zeros(1 << BUCKET_BITS)
-    bags = list(_bags(texts))
     steps, done = EPOCHS * len(bags), 0
     for _ in range(EPOCHS):
         for i in rng.permutation(len(bags)):
@@ -116,15 +125,18 @@ def fit_quality(documents: DataFrame, labels: DataFrame, held_out: str = "false"
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1). Rows for which the SQL condition
     ``held_out`` on doc_id holds are never learned from. The sample takes the labelled ids
-    with the smallest hashes. An id with several labels counts with the smallest one, and null
-    labels do not count.
+    with the smallest hashes. An id with several labels counts with the smallest one, one with
+    several texts with the first in order, and null labels do not count.
     """
     sample = (labels.where(f"quality IN (0, 1) AND doc_id IS NOT NULL AND NOT ({held_out})")
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
-    rows = sorted(texts.select("doc_id", "text", "quality").toLocalIterator())
-    return train_weights([r.text for r in rows], np.array([r.quality for r in rows], np.int64))
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.min("quality").cast("int").alias("quality"))
+    # The driver gets features only, so what it holds has a bound, however long the texts are.
+    bags = texts.mapInArrow(_bags, "doc_id long, quality int, features array<int>, shares array<float>").toArrow().sort_by("doc_id")
+    rows = zip(bags.column("features"), bags.column("shares"), strict=True)
+    return train_weights([(found.values.to_numpy(), shares.values.to_numpy()) for found, shares in rows], bags.column("quality").to_numpy().astype(np.int64))
 
 
 def add_quality(documents: DataFrame, weights: np.ndarray, name: str = "quality_score") -> DataFrame:

@@ -1,18 +1,26 @@
+from datetime import date
+
 import corpus_pipeline
 from corpus_pipeline import keep_good_quality, keep_known_languages, keep_one_of_near_duplicates
 
-SCHEMA = "doc_id long, text string, lang string, copy string, row int, ledgerline_score string"
+SCHEMA = ("doc_id long, text string, lang string, copy string, row int, quality_score string, Found_Language int, "
+          "language_score string, text_key date, has_words string")
 TEXT = "the cat sat on the mat and looked at the dog in the garden of the house"
 OTHER = "two friends went for a long walk by the river and then had tea with their aunt"
 
 
+OTHER_VALUES = ("c", 1, "s", 7, "l", date(2024, 8, 1), "h")
+
+
 def table(spark, rows):
-    return spark.createDataFrame([(i, t, lang, "c", 1, "s") for i, t, lang in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, lang, *OTHER_VALUES) for i, t, lang in rows], SCHEMA)
 
 
 def ids(df):
-    assert df.schema.names == [x.split()[0] for x in SCHEMA.split(", ")]
-    return sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in df.collect())
+    assert [f"{f.name} {f.dataType.simpleString()}" for f in df.schema] == SCHEMA.replace(" long", " bigint").split(", ")
+    rows = df.collect()
+    assert all(tuple(r)[3:] == OTHER_VALUES for r in rows)
+    return sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in rows)
 
 
 def test_languages(spark):
@@ -21,6 +29,20 @@ def test_languages(spark):
     assert ids(keep_known_languages(spark, docs.limit(0), "")) == []
 
 
+def test_quality(spark, tmp_path):
+    good, bad = "a calm and useful text about rivers and boats", "buy now!!! $$$ cheap cheap cheap"
+    rows = [(i, f"{good} {i}" if i % 2 else f"{bad} {i}", "en") for i in range(200)]
+    odd = [(None, good, None), (None, None, "en"), (1, f"{good} 1", "en"), (900, "", "en"), (901, f"{good} " * 20_000, None)]
+    docs = table(spark, rows + odd)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 150)] + [(None, 1), (3, None), (5000, 0)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = ids(keep_good_quality(spark, docs, str(tmp_path)))
+    assert [x for x in kept if x[2].startswith((good, "buy"))] == sorted((i is None, i or 0, t) for i, t, _ in rows + odd if t and t.startswith(good))
+    assert ids(keep_good_quality(spark, docs.limit(0), str(tmp_path))) == []
+    labels.where("quality = 1").write.parquet(f"{tmp_path}/one/labels.parquet")
+    assert len(ids(keep_good_quality(spark, docs, f"{tmp_path}/one"))) == len(rows + odd)
+
+
 def test_one_of_each_group_stays(spark):
     docs = table(spark, [(5, TEXT, "en"), (3, TEXT.upper(), "en"), (3, TEXT.upper(), "en"), (3, OTHER, "en"), (7, None, "en"), (7, None, "en"),
                          (8, " ", None), (None, OTHER + " x y z w v u", None), (9, "short", None)])

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ledgerline.llm.fingerprints import add_fingerprints, add_likeness, combine, fingerprint_texts, likeness
 
@@ -33,6 +34,39 @@ def test_likeness_follows_shared_wording():
     assert likeness(prints("", "", "a"), prints(None, "a", "")).tolist() == [1, 0, 0]
 
 
+def thue_morse(size, letters="ab"):
+    """Two texts of equal length whose sums agree under every polynomial hash with an odd base modulo 2**64."""
+    one = [letters[bin(i).count("1") % 2] for i in range(size)]
+    return "".join(one), "".join(letters[1 - letters.index(x)] for x in one)
+
+
+@pytest.mark.parametrize("size", [1024, 2048, 1 << 17])
+def test_texts_that_fool_polynomial_hashes_are_told_apart(size):
+    one, two = thue_morse(size)
+    found = prints(one, two, f"x {one}", f"x {two}", one + one, one + two)
+    assert len(set(found)) == 6
+    assert len({x[:8] for x in found}) == 6
+
+
+def test_likeness_without_white_space():
+    letters = np.random.default_rng(4).integers(0x4E00, 0x9000, (2, 60_000))
+    one, two = ("".join(map(chr, x)) for x in letters)
+    near, far = likeness(prints(one, one), prints(one[:40_000] + two[:20_000], two))
+    assert 0.5 < near < 0.85 and far < 0.25
+
+
+def by_paragraphs(text):
+    """The exact lanes of a text, paragraph by paragraph."""
+    lanes = sum(np.frombuffer(prints(p)[0][:32], "<u8") for p in text.split("\n"))
+    return lanes.astype("<u8").tobytes()
+
+
+def test_fingerprint_is_the_sum_of_its_paragraphs(sf001, spark):
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(200).collect()]
+    for text, found in zip(texts, prints(*texts), strict=True):
+        assert found[:32] == by_paragraphs(text)
+
+
 def test_likeness_of_a_text_that_repeats_one_word_very_often():
     text = "long " * 300_000
     edited = text[:1_000_000] + "another ending of this text"

@@ -67,6 +67,13 @@ def test_odd_rows(spark):
     assert groups_of(spark, rows) == brute_force(rows, 5, 80)
 
 
+def test_single_long_words_are_told_apart(spark):
+    """Two texts of one long word each, made so that every polynomial hash with an odd base modulo 2**64 gives both the same."""
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    rows = [(1, one), (2, one.translate({97: 98, 98: 97})), (3, one)]
+    assert groups_of(spark, rows) == [(1, 1, 1), (2, 1, 2), (3, 1, 1)]
+
+
 def test_empty_table_and_missing_ids(spark):
     assert groups_of(spark, []) == []
     df = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")

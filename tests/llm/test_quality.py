@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from ledgerline.llm.quality import add_quality, feature_groups, fit_quality, score_texts, scored_documents, train_weights
+from ledgerline.llm.quality import add_quality, feature_bag, feature_groups, fit_quality, score_texts, scored_documents, train_weights
 
 
 def test_features_follow_their_texts():
@@ -22,8 +22,27 @@ def test_features_follow_their_texts():
     assert [sorted(x) for x in together] == alone
 
 
+def test_scores_are_the_softmax_of_the_mean_vector():
+    texts = ["good plain words here", "bad bad bad", "Zwölf ab"]
+    weights = np.random.default_rng(2).normal(size=1 << 17)
+    for text, score in zip(texts, score_texts(pa.array(texts), weights), strict=True):
+        data = text.encode()
+        rows = [0]
+        for rows_of_kind, _ in feature_groups(np.frombuffer(data, np.uint8), np.array([0, len(data)])):
+            rows += rows_of_kind.tolist()
+        odds = np.exp([0, sum(weights[r] for r in rows) / len(rows)])
+        assert abs(score - odds[1] / odds.sum()) < 1e-12
+        found, shares = feature_bag(text)
+        assert found.tolist() == sorted(set(rows)) and np.allclose(shares, [rows.count(r) / len(rows) for r in found])
+
+
+def test_bag_of_a_long_text_has_a_bound():
+    found, shares = feature_bag(" ".join(str(i) for i in range(30_000)))
+    assert len(found) == 4096 and abs(shares.sum() - 1) < 1e-4
+
+
 def test_one_label_teaches_nothing():
-    weights = train_weights(["a", "b"], np.array([1, 1]))
+    weights = train_weights([feature_bag("a"), feature_bag("b")], np.array([1, 1]))
     assert score_texts(pa.array(["a", None, ""]), weights).tolist() == [0.5] * 3
 
 
