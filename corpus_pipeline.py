@@ -22,6 +22,13 @@ from ledgerline.tables import table_path
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of ``docs`` has it."""
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no language that ``lang`` names.
 
@@ -30,14 +37,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs
-    found = add_language(docs, profiles, "ledgerline_language", "ledgerline_score")
-    return found.where((F.col("ledgerline_language") != UNKNOWN) & (F.col("ledgerline_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    language, score = unused_name(docs, "found_language"), unused_name(docs, "language_score")
+    found = add_language(docs, profiles, language, score)
+    return found.where((F.col(language) != UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose quality, learned from the table ``labels``, is likely bad."""
+    """Drop documents whose quality, learned from the table ``labels``, is likely bad.
+
+    Null and empty texts are scored like any other text. Repeated rows and ids stay or go together where their texts are equal. Without labels of
+    both kinds nothing can be learned, and all documents stay.
+    """
     weights = fit_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return add_quality(docs, weights, "ledgerline_score").where(F.col("ledgerline_score") >= ACCEPTED_SCORE).select(*docs.columns)
+    score = unused_name(docs, "quality_score")
+    return add_quality(docs, weights, score).where(F.col(score) >= ACCEPTED_SCORE).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +70,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 4096; one row per piece of a document."""
+    """Pack the token ids of all documents into sequences of 4096; one row per piece of a document.
+
+    A null or empty text is its end token alone. Repeated rows and rows without an id are packed each.
+    """
     return pack_documents(docs, tokenizer_json("word_bpe_49k.json"))
 
 
