@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,30 @@ def plain_decimal(col: Column | str, precision: int = 18, scale: int = 4) -> Col
     return F.when(is_plain_decimal(c), c.try_cast(T.DecimalType(precision, scale)))
 
 
+def clamped(value: Column, precision: int = 18, scale: int = 4) -> Column:
+    """A number as a decimal of the given type; one that doesn't fit is the type's largest or smallest value.
+
+    So a single absurd number never stops a job, and it still differs from every ordinary one.
+    """
+    kind = T.DecimalType(precision, scale)
+    edge = F.lit(Decimal("9" * precision).scaleb(-scale))
+    return F.when(value > edge, edge).when(value < -edge, -edge).otherwise(value.try_cast(kind)).cast(kind)
+
+
+def clamped_decimal(col: Column | str, precision: int = 18, scale: int = 4) -> Column:
+    """Like ``plain_decimal``, but a number that is too large becomes the type's largest or smallest value."""
+    c = _c(col)
+    edge = Decimal("9" * precision).scaleb(-scale)
+    return F.when(is_plain_decimal(c), F.coalesce(
+        c.try_cast(T.DecimalType(precision, scale)), F.when(c.startswith("-"), F.lit(-edge)).otherwise(F.lit(edge)))).cast(T.DecimalType(precision, scale))
+
+
+def plain_double(col: Column | str) -> Column:
+    """Value of a plain decimal text of any length, as a double."""
+    c = _c(col)
+    return F.when(is_plain_decimal(c), c.try_cast("double"))
+
+
 def day_first_date(col: Column | str) -> Column:
     """Strict dd.MM.yyyy date; any other text (or an impossible day) gives NULL."""
     c = _c(col)

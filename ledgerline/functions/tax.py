@@ -1,7 +1,9 @@
 """Duty and VAT recomputation as decimal Column arithmetic.
 
 Products of three decimals widen quickly, so the expected duty is cast to
-decimal(24,8) before it enters the VAT base. A NULL input gives a NULL result.
+decimal(24,8) before it enters the VAT base. A NULL input gives a NULL result, and
+an amount beyond 10^14, as from a mistyped exchange rate, is taken to be 10^14: it
+stays far from any declared amount, and later steps never overflow.
 """
 
 from __future__ import annotations
@@ -12,16 +14,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WORK = T.DecimalType(24, 8)
+from ledgerline.functions.parse import clamped
+
+LARGEST = Decimal("99999999999999.99999999")
 PERCENT = Decimal("0.01")
 
 
+def _within_reports(value: Column) -> Column:
+    edge = F.lit(LARGEST)
+    return F.when(value > edge, edge).when(value < -edge, -edge).otherwise(value).cast(T.DecimalType(24, 8))
+
+
 def expected_duty(amount: Column, fee: Column, rate: Column, fx: Column | None = None) -> Column:
     """(amount + fee) x duty rate, times fx when the duty is due in local currency."""
     duty = (amount + fee) * rate
     if fx is not None:
         duty = duty * fx
-    return duty.cast(WORK)
+    return _within_reports(duty)
 
 
 def expected_vat(duty: Column, amount: Column, fee: Column, rate: Column, fx: Column | None = None,
@@ -39,11 +48,11 @@ def expected_vat(duty: Column, amount: Column, fee: Column, rate: Column, fx: Co
         vat = (duty + amount * fx + fee) * rate
     else:
         raise ValueError(f"unknown VAT mode {mode!r}")
-    return vat.cast(WORK)
+    return _within_reports(vat)
 
 
 def percent_to_fraction(col: Column) -> Column:
-    return (col * F.lit(PERCENT)).cast(T.DecimalType(18, 8))
+    return clamped(col * F.lit(PERCENT), 18, 8)
 
 
 def round_measure(col: Column, scale: int = 1) -> Column:

@@ -10,46 +10,47 @@ history use dynamic partition overwrite: a run replaces only the partitions
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.functions.text import AUDITED_COUNTRIES, normalize_product
+from ledgerline.functions.text import AUDITED_COUNTRIES, DECLARED_COUNTRY_CODES, declared_country, normalize_product
 from ledgerline.operators.period import period_label
-from ledgerline.operators.stage import materialize
-from ledgerline.plans.declarations import staged_declarations
-from ledgerline.plans.declared import audited, declaration_period, filled_declarations, map_origin
+from ledgerline.operators.stage import materialize, path_exists, temporary_copies
+from ledgerline.plans.declarations import unparsed_entry_dates
+from ledgerline.plans.declared import audited, declaration_period, filled_declarations, map_origin, with_period
 from ledgerline.plans.deliveries import coverage, received_deliveries
 from ledgerline.plans.dimensions import audited_invoice_lines
-from ledgerline.plans.invoices import staged_invoices
+from ledgerline.plans.followup import monthly_declarations, outdated_months
+from ledgerline.plans.invoices import declared_invoice_lines
 from ledgerline.plans.matching import DECLARED_PAIR_COLUMNS, INVOICE_PAIR_COLUMNS, KEY, pair_lines
+from ledgerline.plans.publication import MANIFEST, newest_manifest, publish_set, read_published
 from ledgerline.plans.reconcile import broker_edition, line_report, scorecard
 from ledgerline.functions.parse import rounded_quantity, truncated_quantity
 from ledgerline.sources.classification import master_classification
 from ledgerline.session import work_dir
-from ledgerline.tables import SCHEMAS, Tables, table_path
+from ledgerline.tables import SCHEMAS, StagedTables, Tables, table_path
 
 MONTH = "period_month"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def run_step(spark: SparkSession, path: str, build: Callable[[], DataFrame],
              partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``build()`` to ``path`` unless a completed copy is there; return what is stored."""
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        writer = build().write.mode("overwrite")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df = build()
+        # A partitioned table without rows has no file that could tell its columns.
+        spark.createDataFrame([(df.schema.json(),)], "columns string").coalesce(1).write.mode("overwrite").text(f"{path}-columns")
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    return spark.read.parquet(path)
+    schema = T.StructType.fromJson(json.loads(spark.read.text(f"{path}-columns").first()[0]))
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ("country",),
@@ -64,7 +65,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ("country",)
     held = {tuple(row) for row in df.select(*partition_by).distinct().collect()} if replaced else set()
     for values in replaced:
         folder = "/".join([path, *(f"{c}={v}" for c, v in zip(partition_by, values, strict=True))])
-        if tuple(values) not in held and _exists(df.sparkSession, folder):
+        if tuple(values) not in held and path_exists(df.sparkSession, folder):
             df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
 
@@ -86,42 +87,86 @@ def _folder_for(spark: SparkSession, tables_dir: str, kind: str) -> str:
 
 
 def publish_reports_to(spark: SparkSession, tables_dir: str, out_dir: str,
-                       countries: Sequence[str] = AUDITED_COUNTRIES) -> DataFrame:
-    """Publish line and coverage reports of ``countries`` in full and broker editions.
+                       countries: Sequence[str] = AUDITED_COUNTRIES, staged: Tables | None = None) -> DataFrame:
+    """Publish line and coverage reports of ``countries`` in full and broker editions, as one set.
 
-    Layout: ``<out>/<report>/<edition>/country=XX``. Other countries' partitions stay.
-    Returns the row count of every published partition.
+    Other countries' reports stay. ``staged`` are the same tables, staged for an audit. Returns ``published_rows``.
     """
-    t = Tables(spark, tables_dir)
-    full = materialize(line_report(t, countries), "line-full")
-    cover = materialize(coverage(received_deliveries(t.delivery_master, t.delivery_daily, t.declaration_rows),
-                                 t.invoice_lines, t.declaration_rows).where(F.col("country").isin(*countries)),
-                        "coverage")
-    asked = [(country,) for country in countries]
-    publish(full, f"{out_dir}/line/full", replaced=asked)
-    publish(broker_edition(full), f"{out_dir}/line/broker", replaced=asked)
-    publish(cover, f"{out_dir}/coverage/full", replaced=asked)
-    publish(cover, f"{out_dir}/coverage/broker", replaced=asked)
-    parts = []
-    for report in ("line", "coverage"):
-        for edition in ("full", "broker"):
-            parts.append(spark.read.parquet(f"{out_dir}/{report}/{edition}").groupBy("country")
-                         .agg(F.count("*").alias("rows"))
-                         .select(F.lit(report).alias("report"), F.lit(edition).alias("edition"), "country", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    t = staged or Tables(spark, tables_dir)
+    with temporary_copies(spark):
+        full = materialize(line_report(t, countries), "line-full")
+        cover = coverage(received_deliveries(t.delivery_master, t.delivery_daily, t.declaration_rows), t.invoice_lines, t.declaration_rows)
+        period = declaration_period(t.declaration_rows).first()
+        reports = {("lines", "full"): full, ("lines", "broker"): broker_edition(full), ("coverage", "full"): cover, ("coverage", "broker"): cover}
+        publish_set(spark, out_dir, reports, countries, period.first_day, period.last_day)
+    return published_rows(spark, out_dir)
+
+
+def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What readers find: the rows of each country's reports in both editions, and the period that they cover."""
+    entries = spark.createDataFrame(newest_manifest(spark, out_dir), MANIFEST)
+    rows = lambda edition: F.max(F.when(F.col("edition") == edition, F.col("rows"))).alias(f"{edition}_rows")
+    return entries.groupBy("country", "report", "first_day", "last_day").agg(rows("full"), rows("broker"))
 
 
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish all five countries' reports under the work folder; returns partition sizes."""
+    """Publish all five countries' reports under the work folder; returns what readers find there."""
     return publish_reports_to(spark, tables_dir, _folder_for(spark, tables_dir, "published"))
 
 
+def publication_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the period's reports as one set and list what readers find: a row per country and report, also for empty ones."""
+    return publish_reports(spark, tables_dir).select("country", "report", "first_day", "last_day", "full_rows", "broker_rows")
+
+
+def stage_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> StagedTables:
+    """Write the four cleaned tables that the reports of an audit read, unless completed copies are there.
+
+    These are the extract's rows and the invoice lines of the audited countries, for all dates and for the period, by country. Rows
+    whose entry date can't be read are in no period; they are also listed in a table of their own, ``unparsed_dates``.
+    """
+    t = Tables(spark, tables_dir)
+    period = declaration_period(t.declaration_rows).first()
+    bounds = period.first_day, period.last_day
+
+    def every_row() -> DataFrame:
+        filled = filled_declarations(t.declaration_rows)
+        return with_period(filled.where(F.col("country").isin(*DECLARED_COUNTRY_CODES)), *bounds)
+
+    def period_lines() -> DataFrame:
+        codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
+        return declared_invoice_lines(t.invoice_lines, t.declaration_rows, audited_only=False).join(codes, ["country", "product"], "left")
+
+    rows = run_step(spark, f"{out_dir}/declarations_all", every_row, ["country"])
+    in_period = F.col("entry_day").between(*map(F.lit, bounds))
+    staged = {
+        "declarations_all": rows, "declarations_period": run_step(spark, f"{out_dir}/declarations_period", lambda: rows.where(in_period), ["country"]),
+        "invoices_all": run_step(spark, f"{out_dir}/invoices_all", lambda: t.invoice_lines.where(F.col("ship_to_country").isin(*AUDITED_COUNTRIES)), ["ship_to_country"]),
+        "invoices_period": run_step(spark, f"{out_dir}/invoices_period", period_lines, ["country"])}
+    run_step(spark, f"{out_dir}/unparsed_dates", lambda: unparsed_entry_dates(spark, tables_dir))
+    return StagedTables(t, staged)
+
+
+def audit_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the four tables of an audit and count their rows per country.
+
+    A second run over the same input finds the completed tables; a changed input is staged anew, in a folder of its own.
+    """
+    folder = f"{_folder_for(spark, tables_dir, 'staging')}/{_inputs_tag(spark, tables_dir, AUDITED_COUNTRIES)}"
+    staged = stage_tables(spark, tables_dir, folder).staged
+    names = spark.createDataFrame([(name, country) for name in staged for country in AUDITED_COUNTRIES], "dataset string, country string")
+    counts = None
+    for name, df in staged.items():
+        country = "ship_to_country" if name == "invoices_all" else "country"
+        own = df.select(F.lit(name).alias("dataset"), (declared_country(country) if name.startswith("declarations") else F.col(country)).alias("country"))
+        counts = own if counts is None else counts.unionByName(own)
+    counts = counts.groupBy("dataset", "country").agg(F.count("*").alias("rows"))
+    return names.join(counts, ["dataset", "country"], "left").na.fill(0, ["rows"])
+
+
 def audit_run(spark: SparkSession, tables_dir: str, out_dir: str,
               countries: Sequence[str] = AUDITED_COUNTRIES) -> DataFrame:
-    """Stage both sources, build every report, publish them and the scorecards.
+    """Stage both sources, build every report from the staged tables, publish them and the scorecards.
 
     The run folder is named after the audit period, the countries and the state of the
     input files. So a rerun on the same inputs resumes (completed steps, publication
@@ -130,15 +175,9 @@ def audit_run(spark: SparkSession, tables_dir: str, out_dir: str,
     t = Tables(spark, tables_dir)
     label = period_label(declaration_period(t.declaration_rows)).first()
     run = f"{out_dir}/run={label.first_day}_{label.last_day}_{_inputs_tag(spark, tables_dir, countries)}"
-    run_step(spark, f"{run}/staging/declarations_all",
-             lambda: staged_declarations(t.declaration_rows, t.origin_codes), ["country"])
-    staged = spark.read.parquet(f"{run}/staging/declarations_all")
-    run_step(spark, f"{run}/staging/declarations_period", lambda: staged.where("in_period"), ["country"])
-    run_step(spark, f"{run}/staging/invoices_period",
-             lambda: staged_invoices(t.invoice_lines, t.declaration_rows, t.lookup_exports), ["country"])
-    run_step(spark, f"{run}/published-rows", lambda: publish_reports_to(spark, tables_dir, f"{run}/published", countries))
-    broker = spark.read.parquet(f"{run}/published/line/broker")
-    cards = run_step(spark, f"{run}/scorecards", lambda: scorecard(broker))
+    staged = stage_tables(spark, tables_dir, f"{run}/staging")
+    run_step(spark, f"{run}/published-rows", lambda: publish_reports_to(spark, tables_dir, f"{run}/published", countries, staged))
+    cards = run_step(spark, f"{run}/scorecards", lambda: scorecard(read_published(spark, f"{run}/published", "lines", "broker")))
     return cards.select("*", F.lit(label.week).alias("week"), F.lit(label.label).alias("period"))
 
 
@@ -147,32 +186,32 @@ def monthly_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_run(spark, tables_dir, _folder_for(spark, tables_dir, "audit"))
 
 
-def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, month: date | None = None) -> DataFrame:
-    """Pairings for every month of the extract, or for one ``month`` (its first day): each declared line in its entry month,
+def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, months: Sequence[date] | None = None) -> DataFrame:
+    """Pairings for every month of the extract, or for some ``months`` (their first days): each declared line in its entry month,
     each invoice line in every month whose declarations name its invoice."""
     filled = audited(filled_declarations(t.declaration_rows)).where(
         F.col("entry_day").isNotNull() & F.col("country").isin(*countries))
-    wanted = F.lit(True) if month is None else F.trunc("entry_day", "month") == F.lit(month)
+    wanted = F.lit(True) if months is None else F.trunc("entry_day", "month").isin(*months)
     dec = filled.where(wanted).withColumn(MONTH, F.trunc("entry_day", "month")) \
         .withColumn("product", normalize_product("product"))
     dec = (map_origin(dec, t.origin_codes).withColumn("pair_qty", rounded_quantity("qty"))
            .select(MONTH, *DECLARED_PAIR_COLUMNS))
-    months = (audited(filled_declarations(t.declaration_rows.select(
+    named = (audited(filled_declarations(t.declaration_rows.select(
         "source_file", "row_no", "country", "entry_date", "invoice_no"), ("country", "entry_date", "invoice_no")))
         .where(F.col("entry_day").isNotNull() & F.col("invoice_no").isNotNull() & wanted)
         .select(F.trunc("entry_day", "month").alias(MONTH), "invoice_no").distinct())
     lines = audited_invoice_lines(t.invoice_lines).where(F.col("country").isin(*countries))
     codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
-    inv = (lines.join(months, "invoice_no").join(codes, ["country", "product"], "left")
+    inv = (lines.join(named, "invoice_no").join(codes, ["country", "product"], "left")
            .withColumn("pair_qty", truncated_quantity("line_qty"))
            .withColumn("_tiebreak", F.xxhash64(*t.invoice_lines.columns))
            .select(MONTH, *INVOICE_PAIR_COLUMNS, "master_hts"))
     return pair_lines(dec, inv, keys=[MONTH, *KEY])
 
 
-def backfill_reports(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, month: date | None = None) -> DataFrame:
-    """Full-edition line reports for every month, or for one, with ``period_month``."""
-    return line_report(t, countries, monthly_pairs(t, countries, month), [MONTH])
+def backfill_reports(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, months: Sequence[date] | None = None) -> DataFrame:
+    """Full-edition line reports for every month, or for some, with ``period_month``."""
+    return line_report(t, countries, monthly_pairs(t, countries, months), [MONTH])
 
 
 def reconcile_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,13 +236,54 @@ def merge_history(run: DataFrame, history_dir: str, replaced: Sequence[tuple] =
     publish(run, history_dir, [MONTH, "country"], replaced)
 
 
+def read_history(spark: SparkSession, history_dir: str, like: DataFrame) -> DataFrame:
+    """The stored history with the columns of ``like``; a history without rows has no file that could tell them."""
+    return spark.read.schema(like.schema).parquet(history_dir).select(*like.columns)
+
+
 def report_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the history from every month, then re-run the latest month over it."""
     t = Tables(spark, tables_dir)
     history_dir = f"{_folder_for(spark, tables_dir, 'history')}/lines"
-    merge_history(backfill_reports(t), history_dir)
-    latest = spark.read.parquet(history_dir).agg(F.max(MONTH)).first()[0]
-    if latest is not None:
-        rerun = materialize(backfill_reports(t, month=latest), "rerun-month")
-        merge_history(rerun, history_dir, [(latest, country) for country in AUDITED_COUNTRIES])
-    return spark.read.parquet(history_dir)
+    with temporary_copies(spark):
+        every = backfill_reports(t)
+        merge_history(every, history_dir)
+        latest = read_history(spark, history_dir, every).agg(F.max(MONTH)).first()[0]
+        if latest is not None:
+            rerun = materialize(backfill_reports(t, months=[latest]), "rerun-month")
+            merge_history(rerun, history_dir, [(latest, country) for country in AUDITED_COUNTRIES])
+    return read_history(spark, history_dir, every)
+
+
+def restated_pairs(t: Tables, months: DataFrame) -> DataFrame:
+    """Declared lines of the given (country, month) pairs, and how many have a partner now and had one at the month's close.
+
+    Lines of one invoice and product pair one to one, so a key with d declared and i invoice lines has the smaller number of pairs.
+    """
+    keys = ["country", "month", "invoice_no", "product"]
+    declared = monthly_declarations(t).join(months.select("country", "month"), ["country", "month"]).withColumn("product", normalize_product("product"))
+    declared = materialize(declared.groupBy(*keys).agg(F.count("*").alias("d")), "restated-lines")
+    asked = declared.where("invoice_no IS NOT NULL AND product IS NOT NULL")
+    lines = audited_invoice_lines(t.invoice_lines).groupBy("country", "invoice_no", "product", "loaded_at").agg(F.count("*").alias("i"))
+    on_time = F.coalesce(F.col("loaded_at") < F.add_months("month", 1).cast("timestamp_ntz"), F.lit(True))
+    found = asked.join(lines, ["country", "invoice_no", "product"]).groupBy(*keys, "d").agg(
+        F.sum("i").alias("now"), F.sum(F.when(on_time, F.col("i")).otherwise(0)).alias("at_close"))
+    pairs = found.groupBy("country", "month").agg(F.sum(F.least("d", "at_close")).alias("paired_at_close"), F.sum(F.least("d", "now")).alias("paired_now"))
+    return declared.groupBy("country", "month").agg(F.sum("d").alias("lines")).join(pairs, ["country", "month"], "left").na.fill(0, ["paired_at_close", "paired_now"])
+
+
+def restate_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the closed months again that late invoice lines made out of date, and put their reports in place of the stored ones.
+
+    Only these months and countries are run and replaced in the history; all others stay. Returns, per country and month,
+    the declared lines and how many had a partner at the month's close and have one now.
+    """
+    t = Tables(spark, tables_dir)
+    outdated = materialize(outdated_months(t), "outdated-months")
+    found = [(row.month, row.country) for row in outdated.select("month", "country").collect()]  # a row per country and month
+    if found:
+        with temporary_copies(spark):
+            reports = backfill_reports(t, sorted({country for _, country in found}), sorted({month for month, _ in found}))
+            rerun = reports.join(outdated.select(F.col("month").alias(MONTH), "country"), [MONTH, "country"], "left_semi").select(*reports.columns)
+            merge_history(materialize(rerun, "rerun-months"), f"{_folder_for(spark, tables_dir, 'history')}/lines", found)
+    return restated_pairs(t, outdated)

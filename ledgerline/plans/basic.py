@@ -5,20 +5,24 @@ so a key with d declared and i invoiced lines stands for d x i graded pairs
 (``i`` when nothing is declared). Rather than emitting those pairs, this job
 keeps one row per invoice line and counts, for each of the 13 checks, how many
 of its d partners grade EQUAL, DIFFERENT or BLANK. The counts are exact:
-value checks join on (key, check, value) counts. The expected duty and VAT depend
-on each partner's fee and exchange rate, so they are computed once for each distinct
-(fee, fx) of the key and then join on the counts of equal declared amounts.
+value checks join on (key, check, value) counts. The expected duty and VAT grow with
+the invoice amount, so for one pair of tariff rates a declared line agrees with every
+amount in a short interval. Counting the intervals around each amount replaces the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.parse import plain_decimal, rounded_quantity, truncated_quantity
-from ledgerline.functions.tax import expected_duty, expected_vat, percent_to_fraction
+from ledgerline.functions.tax import percent_to_fraction
 from ledgerline.functions.text import blank_to_null, normalize_currency
+from ledgerline.operators.intervals import count_covering
 from ledgerline.operators.lookup import first_per_key
 from ledgerline.plans.declared import map_origin
 from ledgerline.plans.matching import BASIC_MONTH_TOKEN, KEY, basic_declarations, basic_invoice_lines
@@ -30,6 +34,8 @@ VALUE_CHECKS = ("product", "origin", "incoterm", "currency", "hts", "line_amount
 TAX_CHECKS = ("duty", "vat")
 CHECKS = VALUE_CHECKS[:9] + ("duty_rate", "duty", "vat_rate", "vat")
 TWO = T.DecimalType(18, 2)
+#: Beyond every amount, in 1/10,000.
+FARTHEST = 4 * 10 ** 18
 
 
 def _r2(col):
@@ -78,6 +84,80 @@ def _as_text(col):
     return col.cast("string")
 
 
+def _least(value: int, parts: int) -> int:
+    """The smallest number of fine units that rounds, half away from zero, to at least ``value`` units of so many ``parts``."""
+    return value * parts - parts // 2 + (value <= 0)
+
+
+def least_sum(cents: int, rate: int, vat_rate: int | None = None, fx: int | None = None) -> int | None:
+    """The smallest amount plus fee whose expected duty, or VAT with a ``vat_rate``, rounds to at least ``cents``.
+
+    Sums are in 1/10,000, rates and ``fx`` in millionths. It undoes ``functions.tax``, whose results have eight decimals (six where
+    a rate converts them), and the half-even rounding of reports, one step after the other. None if no sum is enough.
+    """
+    # In 10**-8; half a cent less rounds up only to an even number of cents.
+    wanted = cents * 10 ** 6 - 5 * 10 ** 5 + cents % 2
+    if vat_rate is None:
+        if not rate:
+            return None if wanted > 0 else -FARTHEST
+        return -(-_least(wanted, 100) // rate)
+    factor = vat_rate * (1 if fx is None else fx)
+    if not factor:
+        return None if wanted > 0 else -FARTHEST
+    taxed = _least(wanted, 10 ** 6) if fx is None else _least(-(-wanted // 100), 10 ** 14)
+    return -(-_least(-(-taxed // factor), 100) // (rate + 10 ** 6))
+
+
+def _agreeing_amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each declared line and pair of rates: the invoice amounts, in 1/10,000, for which duty and VAT agree."""
+    def units(column: pa.Array, places: int) -> list[int | None]:
+        return [None if x is None else int(x.scaleb(places)) for x in column.to_pylist()]
+
+    for batch in batches:
+        rows = zip(units(batch.column("fee"), 4), units(batch.column("fx"), 6), units(batch.column("duty"), 2), units(batch.column("vat"), 2),
+                   units(batch.column("tax_duty_rate"), 6), units(batch.column("tax_vat_rate"), 6), batch.column("country").to_pylist(), strict=True)
+        place, check, start, stop = [], [], [], []
+        for i, (fee, fx, duty, vat, duty_rate, vat_rate, country) in enumerate(rows):
+            converted = (fx,) if country == "CO" else ()
+            for name, cents, rates in (("duty", duty, (duty_rate,)), ("vat", vat, (duty_rate, vat_rate, *converted))):
+                if fee is None or cents is None or None in rates:
+                    continue
+                low, high = least_sum(cents, *rates), least_sum(cents + 1, *rates)
+                edges = [FARTHEST if x is None else min(max(x - fee, -FARTHEST), FARTHEST) for x in (low, high)]
+                if edges[0] < edges[1]:
+                    place.append(i), check.append(name), start.append(edges[0]), stop.append(edges[1])
+        found = batch.select([*KEY, "tax_duty_rate", "tax_vat_rate", "n"]).take(pa.array(place, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*found.columns, pa.array(check, pa.string()), pa.array(start, pa.int64()), pa.array(stop, pa.int64())],
+                                         [*found.schema.names, "check", "start", "stop"])
+
+
+def _tax_counts(lines: DataFrame, dec: DataFrame) -> DataFrame:
+    """How each line's declared partners grade on duty and VAT."""
+    rates = ["tax_duty_rate", "tax_vat_rate"]
+    rated = lines.select(*KEY, "line_id", *rates, (F.col("amount") * 10_000).cast("long").alias("at"))
+    declared = dec.groupBy(*KEY, "fee", "fx", "duty", "vat").agg(F.count("*").alias("n"))
+    # Lines of one product have few different rates, and a tariff sheet has few in all.
+    declared = declared.join(rated.na.drop(subset=rates).select(*KEY, *rates).distinct(), KEY)
+    keys = [*KEY, *rates]
+    schema = T.StructType([*declared.select(*keys, "n").schema, *T.StructType.fromDDL("check string, start long, stop long")])
+    intervals = declared.mapInArrow(_agreeing_amounts, schema)
+    points = rated.where("at IS NOT NULL").select(*keys, "at").withColumn("check", F.explode(F.array(*map(F.lit, TAX_CHECKS))))
+    agreeing = count_covering(points, intervals, [*keys, "check"])
+
+    usable = F.col("fee").isNotNull()
+    per_key = dec.groupBy(*KEY).agg(
+        F.count("*").alias("d"), F.count_if(usable & F.col("duty").isNotNull()).alias("duty"),
+        F.count_if(usable & F.col("vat").isNotNull() & ((F.col("country") != "CO") | F.col("fx").isNotNull())).alias("vat"))
+    asked = rated.join(per_key, KEY, "left").select(*keys, "line_id", "at", "d", F.explode(F.array(
+        F.struct(F.lit("duty").alias("check"), F.when(F.col("tax_duty_rate").isNotNull(), F.col("duty")).alias("usable")),
+        F.struct(F.lit("vat").alias("check"), F.when(F.col("tax_duty_rate").isNotNull() & F.col("tax_vat_rate").isNotNull(), F.col("vat")).alias("usable")))).alias("x"))
+    asked = asked.select(*keys, "line_id", "at", F.coalesce("d", F.lit(0)).alias("d"), "x.check",
+                         F.when(F.col("at").isNull(), 0).otherwise(F.coalesce("x.usable", F.lit(0))).alias("usable"))
+    equal = F.coalesce("covering", F.lit(0))
+    return asked.join(agreeing, [*keys, "check", "at"], "left").select(
+        "line_id", "check", equal.alias("equal"), (F.greatest("d", F.lit(1)) - F.col("usable")).alias("blank"), (F.col("usable") - equal).alias("different"))
+
+
 def basic_report(t: Tables, month_token: str = BASIC_MONTH_TOKEN) -> DataFrame:
     declared_rows = basic_declarations(t.declaration_rows)
     dec = _declared_side(t)
@@ -106,30 +186,7 @@ def basic_report(t: Tables, month_token: str = BASIC_MONTH_TOKEN) -> DataFrame:
     value_counts = graded_values.select("line_id", "check", equal.alias("equal"), blank.alias("blank"),
                                         (F.greatest(d, F.lit(1)) - equal - blank).alias("different"))
 
-    rates = dec.groupBy(*KEY, "fee", "fx").agg(F.count("*").alias("n"), F.count("duty").alias("duty_n"), F.count("vat").alias("vat_n"))
-    taxed = distinct_lines.select(*KEY, "line_id", "amount", "tax_duty_rate", "tax_vat_rate").join(rates, KEY, "left")
-    exp_duty = expected_duty(F.col("amount"), F.col("fee"), F.col("tax_duty_rate"))
-    co = F.col("country") == "CO"
-    exp_vat = F.when(co, expected_vat(exp_duty, F.col("amount"), F.col("fee"), F.col("tax_vat_rate"), F.col("fx"),
-                                      "converted_result")) \
-        .otherwise(expected_vat(exp_duty, F.col("amount"), F.col("fee"), F.col("tax_vat_rate")))
-    tax_rows = []
-    for check, expected in (("duty", _r2(exp_duty)), ("vat", _r2(exp_vat))):
-        declared = (dec.where(F.col(check).isNotNull()).groupBy(*KEY, "fee", "fx", F.col(check).alias("expected"))
-                    .agg(F.count("*").alias("same")).alias("d"))
-        lines = taxed.withColumn("expected", expected).alias("l")
-        same = F.lit(True)
-        for c in (*KEY, "expected"):
-            same = same & (F.col(f"l.{c}") == F.col(f"d.{c}"))
-        for c in ("fee", "fx"):
-            same = same & F.col(f"l.{c}").eqNullSafe(F.col(f"d.{c}"))
-        rows = lines.join(declared, same, "left").select("l.*", F.coalesce("d.same", F.lit(0)).alias("same"))
-        comparable = F.when(F.col("expected").isNotNull(), F.col(f"{check}_n")).otherwise(0)
-        tax_rows.append(rows.groupBy("line_id").agg(
-            F.lit(check).alias("check"), F.sum("same").alias("equal"),
-            F.sum(F.when(F.col("n").isNull(), 1).otherwise(F.col("n") - comparable)).alias("blank"),
-            F.sum(F.when(F.col("n").isNull(), 0).otherwise(comparable - F.col("same"))).alias("different")))
-    counts = value_counts.unionByName(tax_rows[0]).unionByName(tax_rows[1])
+    counts = value_counts.unionByName(_tax_counts(distinct_lines, dec))
     wide = counts.groupBy("line_id").pivot("check", list(CHECKS)).agg(
         F.first("equal").alias("equal"), F.first("different").alias("different"), F.first("blank").alias("blank"))
     base = inv.join(per_key, KEY, "left").select(

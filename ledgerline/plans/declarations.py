@@ -75,17 +75,6 @@ def stage_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_declarations(t.declaration_rows, t.origin_codes)
 
 
-def write_declaration_staging(staged: DataFrame, out_dir: str) -> None:
-    """Write all-dates and in-period staging, partitioned by country.
-
-    A rerun replaces what it wrote before (overwrite, never append).
-    """
-    out = out_dir.rstrip("/")
-    staged.write.mode("overwrite").partitionBy("country").parquet(f"{out}/declarations_all")
-    (staged.where("in_period").write.mode("overwrite").partitionBy("country")
-     .parquet(f"{out}/declarations_period"))
-
-
 def unparsed_entry_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose filled entry date is present but is not a strict dd.MM.yyyy date."""
     rows = Tables(spark, tables_dir).declaration_rows
@@ -144,12 +133,12 @@ FROM declared WHERE entry_no IS NOT NULL GROUP BY country, entry_no"""
 
 
 def end_user_declared_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declared duty and VAT per end user and country in the period."""
+    """Declared duty and VAT per end user and country in the period; a sum of over 10^14 is null."""
     declared = in_period_declarations(Tables(spark, tables_dir).declaration_rows)
     return declared.groupBy("country", "end_user").agg(
         F.count_distinct("entry_no").alias("entries"),
-        F.sum(plain_decimal("duty_amount")).cast(MONEY).alias("duty"),
-        F.sum(plain_decimal("vat_amount")).cast(MONEY).alias("vat"))
+        F.sum(plain_decimal("duty_amount")).try_cast(MONEY).alias("duty"),
+        F.sum(plain_decimal("vat_amount")).try_cast(MONEY).alias("vat"))
 
 
 END_USER_DECLARED_TAX_SQL = f"""WITH {FILLED_SQL}
@@ -160,12 +149,12 @@ FROM declared GROUP BY country, end_user"""
 
 
 def product_declared_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declared lines, quantity and value per country and product in the period."""
+    """Declared lines, quantity and value per country and product in the period; a sum of over 10^14 is null."""
     declared = in_period_declarations(Tables(spark, tables_dir).declaration_rows)
     return declared.groupBy("country", normalize_product("product").alias("product")).agg(
         F.count("*").alias("lines"),
-        F.sum(plain_decimal("qty")).cast(MONEY).alias("qty"),
-        F.sum(plain_decimal("line_amount")).cast(MONEY).alias("line_amount"))
+        F.sum(plain_decimal("qty")).try_cast(MONEY).alias("qty"),
+        F.sum(plain_decimal("line_amount")).try_cast(MONEY).alias("line_amount"))
 
 
 PRODUCT_DECLARED_VALUE_SQL = f"""WITH {FILLED_SQL}
@@ -177,11 +166,11 @@ FROM declared GROUP BY ALL"""
 
 
 def mx_invoice_total_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mexico: the per-line declared invoice totals summed to one total per invoice."""
+    """Mexico: the per-line declared invoice totals summed to one total per invoice; null beyond 10^14."""
     declared = in_period_declarations(Tables(spark, tables_dir).declaration_rows)
     return (declared.where((F.col("country") == "MX") & F.col("invoice_no").isNotNull())
             .groupBy("invoice_no")
-            .agg(F.sum(plain_decimal("invoice_total")).cast(MONEY).alias("declared_total"),
+            .agg(F.sum(plain_decimal("invoice_total")).try_cast(MONEY).alias("declared_total"),
                  F.count("*").alias("lines")))
 
 

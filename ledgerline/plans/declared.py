@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ HEADER_COLUMNS = ("country", "entry_no", "entry_date", "end_user", "invoice_no")
 def filled_declarations(rows: DataFrame, columns=HEADER_COLUMNS,
                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Declaration rows with header cells filled down each file, plus ``entry_day``
-    (the filled entry date parsed strictly as dd.MM.yyyy)."""
+    (the filled entry date parsed strictly as dd.MM.yyyy). Staged rows have both already."""
+    if "entry_day" in rows.columns:
+        return rows
     filled = fill_down(rows, columns, "source_file", "row_no", block_rows)
     if "entry_date" in columns:
         filled = filled.withColumn("entry_day", day_first_date("entry_date"))
@@ -34,13 +38,28 @@ def declaration_period(rows: DataFrame, rule: str = "latest_month") -> DataFrame
     beyond a one-row-per-month aggregate.
     ``rule="month_number"`` reproduces the year-blind choice (highest month number,
     or January when only December and January occur, December being busier).
+    Staged rows carry the period of the extract that they come from.
     """
+    if "entry_day" in rows.columns:
+        days = rows.schema["entry_day"].metadata
+        return rows.sparkSession.range(1).select(*[F.lit(days[name] or None).cast("date").alias(name) for name in ("first_day", "last_day")])
     dated = rows.select(day_first_date("entry_date").alias("entry_day"))
     if rule == "month_number":
         return month_number_period(dated, "entry_day")
     return latest_month_period(dated, "entry_day")
 
 
+def with_period(filled: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Filled rows that carry their extract's audit period, so that it is known even where no row is left."""
+    days = {"first_day": str(first_day or ""), "last_day": str(last_day or "")}
+    return filled.withMetadata("entry_day", days)
+
+
+def narrowed(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, and the typed entry date where rows are staged, which spares filling them down again."""
+    return rows.select(*columns, *(c for c in ("entry_day",) if c in rows.columns))
+
+
 def audited(filled: DataFrame) -> DataFrame:
     """Rows of the five audited countries, with Peru written PE."""
     return (filled.where(F.col("country").isin(*DECLARED_COUNTRY_CODES))

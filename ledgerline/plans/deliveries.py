@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.parse import iso_date
 from ledgerline.functions.text import AUDITED_COUNTRIES, country_from_name, strip_float_suffix, strip_leading_zeros
 from ledgerline.operators.period import within
-from ledgerline.plans.declared import FILLED_SQL, audited, declaration_period, filled_declarations
+from ledgerline.plans.declared import FILLED_SQL, audited, declaration_period, filled_declarations, narrowed
 from ledgerline.tables import Tables
 
 FEED_COLUMNS = ["country", "house_bill", "delivery_id", "received_at", "incoterm"]
@@ -62,19 +62,24 @@ UNION_DELIVERY_FEEDS_SQL = f"""WITH {FEEDS_SQL}
 SELECT country, house_bill, delivery_id, received_at, incoterm FROM received"""
 
 
-def coverage(received: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFrame:
-    """Keep the audited countries' deliveries, attach invoice lines by delivery and country, then declarations by invoice and
-    country (all dates, every combination kept), and grade each path."""
+def coverage_lookups(lines: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Invoices per delivery, and declarations per invoice (all dates); each combination once."""
     delivered = (lines.select(F.col("ship_to_country").alias("country"), "delivery_id", "invoice_no")
                  .distinct())
     filled = audited(filled_declarations(
-        rows.select("source_file", "row_no", "country", "entry_date", "invoice_no", "house_bill"),
+        narrowed(rows, "source_file", "row_no", "country", "entry_date", "invoice_no", "house_bill"),
         ("country", "entry_date", "invoice_no")))
     declared = (filled.select("country", F.col("house_bill").alias("house_bill_dec"),
                               F.col("invoice_no").alias("invoice_no_dec"),
                               F.col("entry_day").alias("entry_date"))
                 .distinct()
                 .withColumn("house_bill_dec", strip_leading_zeros("house_bill_dec")))
+    return delivered, declared
+
+
+def coverage_of(received: DataFrame, delivered: DataFrame, declared: DataFrame) -> DataFrame:
+    """Keep the audited countries' deliveries, attach invoices by delivery and country, then declarations by invoice and
+    country (every combination kept), and grade each path."""
     with_invoice = received.where(F.col("country").isin(*AUDITED_COUNTRIES)).join(delivered, ["country", "delivery_id"], "left")
     joined = with_invoice.join(
         declared, (with_invoice["country"] == declared["country"])
@@ -87,6 +92,11 @@ def coverage(received: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFram
                          status.alias("status"))
 
 
+def coverage(received: DataFrame, lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """Whether each received delivery was invoiced and declared."""
+    return coverage_of(received, *coverage_lookups(lines, rows))
+
+
 def delivery_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery received in the period: invoiced? declared? (fixed schema, possibly empty)."""
     t = Tables(spark, tables_dir)

@@ -53,18 +53,6 @@ def stage_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_invoices(t.invoice_lines, t.declaration_rows, t.lookup_exports)
 
 
-def write_invoice_staging(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """All-dates and in-period invoice staging, partitioned by country; reruns replace."""
-    t = Tables(spark, tables_dir)
-    codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
-    every = (audited_invoice_lines(t.invoice_lines).join(codes, ["country", "product"], "left")
-             .select("invoice_no", "line_no", "country", "product",
-                     truncated_quantity("line_qty").alias("qty"), "master_hts"))
-    every.write.mode("overwrite").partitionBy("country").parquet(f"{out_dir.rstrip('/')}/invoices_all")
-    (staged_invoices(t.invoice_lines, t.declaration_rows, t.lookup_exports)
-     .write.mode("overwrite").partitionBy("country").parquet(f"{out_dir.rstrip('/')}/invoices_period"))
-
-
 STAGE_INVOICES_SQL = f"""WITH {FILLED_SQL}, {CLASSIFICATION_ROWS_SQL},
 declared_invoices AS (
   SELECT DISTINCT invoice_no FROM dated

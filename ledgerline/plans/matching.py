@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import plain_decimal, rounded_quantity, truncated_quantity
-from ledgerline.functions.text import normalize_product
+from ledgerline.functions.text import AUDITED_COUNTRIES, normalize_product
 from ledgerline.operators.occurrence import number_occurrences
 from ledgerline.operators.stage import materialize
-from ledgerline.plans.declared import FILLED_SQL, filled_declarations, in_period_declarations, map_origin
+from ledgerline.plans.declared import FILLED_SQL, audited, filled_declarations, in_period_declarations, map_origin
 from ledgerline.plans.dimensions import audited_invoice_lines, product_sql
 from ledgerline.plans.invoices import DECLARED_INVOICES_SQL, declared_invoice_lines
-from ledgerline.tables import Tables
+from ledgerline.tables import StagedTables, Tables
 
 KEY = ["country", "invoice_no", "product"]
 # Columns the pairing and the reconciliation read from each side; staging only these
@@ -32,11 +32,15 @@ INVOICE_PAIR_COLUMNS = [
 
 
 def declared_lines(rows: DataFrame, origin_codes: DataFrame) -> DataFrame:
-    """In-period declared lines of the audited countries, keyed and ready to pair.
+    """In-period declared lines of the audited countries, keyed and ready to pair."""
+    return keyed_declarations(in_period_declarations(rows), origin_codes)
+
+
+def keyed_declarations(declared: DataFrame, origin_codes: DataFrame) -> DataFrame:
+    """Declaration rows with what the pairing needs.
 
     Adds ``product`` (cut), ``origin`` (mapped) and ``pair_qty`` (rounded half-even).
     """
-    declared = in_period_declarations(rows)
     declared = declared.withColumn("product", normalize_product("product"))
     declared = map_origin(declared, origin_codes)
     return declared.withColumn("pair_qty", rounded_quantity("qty")).select(*DECLARED_PAIR_COLUMNS)
@@ -64,7 +68,7 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
 
     Declared rows sort by mapped origin, rounded quantity (nulls last), then file
     and row; invoice rows by origin, truncated quantity (nulls last), then line
-    number. Returns the key, ``occurrence`` and every column of both sides,
+    number, line amount, unit price and code. Returns the key, ``occurrence`` and every column of both sides,
     prefixed ``dec_`` and ``inv_``. With ``stage_inputs`` both sides are first
     written to the work folder, since numbering reads each of them twice.
 
@@ -83,8 +87,8 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
         F.col("origin").asc_nulls_last(), F.col("pair_qty").asc_nulls_last(),
         F.col("source_file").asc(), F.col("row_no").asc()])
     inv = number_occurrences(invoiced, keys, [
-        F.col("origin").asc_nulls_last(), F.col("pair_qty").asc_nulls_last(),
-        F.col("line_no").asc(), F.col("_tiebreak").asc()])
+        F.col("origin").asc_nulls_last(), F.col("pair_qty").asc_nulls_last(), F.col("line_no").asc(),
+        *[F.col(c).asc_nulls_last() for c in ("line_amount", "unit_price", "hts")], F.col("_tiebreak").asc()])
     dec = dec.select(*keys, "occurrence", *[F.col(c).alias(f"dec_{c}") for c in dec.columns
                                            if c not in keys and c != "occurrence"],
                      F.lit(True).alias("_dec"))
@@ -101,14 +105,26 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
 def pairing_inputs(t: Tables, countries=None) -> tuple[DataFrame, DataFrame]:
     """Declared lines and invoice lines to pair, both staged to the work folder.
 
-    The invoice side takes its invoice numbers from the staged declared lines of
-    every audited country; ``countries`` then narrows both sides.
+    The invoice side takes the invoices that any audited country declares; ``countries`` narrows both sides
+    before they are written. An audit's staged tables have the period's rows ready.
     """
-    dec = materialize(declared_lines(t.declaration_rows, t.origin_codes), "declared")
-    inv = materialize(invoice_lines_to_pair(t.invoice_lines, t.declaration_rows, dec), "invoiced")
-    if countries is not None:
-        dec, inv = dec.where(F.col("country").isin(*countries)), inv.where(F.col("country").isin(*countries))
-    return dec, inv
+    wanted = F.lit(True) if countries is None else F.col("country").isin(*countries)
+    if isinstance(t, StagedTables):
+        rows, lines = audited(t.declarations_period), t.invoices_period.select(*t.invoice_lines.columns)
+    else:
+        rows, lines = in_period_declarations(t.declaration_rows), t.invoice_lines
+    every = materialize(keyed_declarations(rows, t.origin_codes).where(wanted), "declared")
+    named = every if countries is None or set(countries) >= set(AUDITED_COUNTRIES) else declared_numbers(t)
+    inv = materialize(invoice_lines_to_pair(lines, t.declaration_rows, named).where(wanted), "invoiced")
+    return every, inv
+
+
+def declared_numbers(t: Tables) -> DataFrame:
+    """The invoices that any audited country declares in the period, from the few columns that say so."""
+    if isinstance(t, StagedTables):
+        return audited(t.declarations_period).select("invoice_no")
+    return in_period_declarations(t.declaration_rows.select("source_file", "row_no", "country", "entry_date", "invoice_no"),
+                                  ("country", "entry_date", "invoice_no"))
 
 
 def paired_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import compare as C
-from ledgerline.functions.parse import plain_decimal
+from ledgerline.functions.parse import clamped, clamped_decimal, is_plain_decimal, plain_double
 from ledgerline.functions.tax import (
     expected_duty, expected_vat, percent_to_fraction, round_measure, safe_ratio)
 from ledgerline.functions.text import AUDITED_COUNTRIES, blank_to_null, cut_after_last, normalize_currency
 from ledgerline.operators.lookup import first_per_key
 from ledgerline.operators.stage import materialize
+from ledgerline.plans.declared import in_period_declarations
 from ledgerline.plans.dimensions import CL_SPECIAL_CODES, special_tariff_table
 from ledgerline.plans.matching import pair_lines, pairing_inputs
 from ledgerline.plans.profiles import (
     ACCEPTED_HTS_PAIRS, BROKER_SERIES, DOMINANT_SHARE, PROFILES,
     RECLASSIFIED_PAIR, VAT_EXEMPT_BELOW, VAT_EXEMPT_CODES)
 from ledgerline.sources.classification import master_classification
-from ledgerline.tables import Tables
+from ledgerline.tables import DECLARATION_NUMBER_COLUMNS, Tables
 
 MONEY = T.DecimalType(18, 4)
 RATE = T.DecimalType(18, 8)
@@ -94,16 +95,16 @@ def _normalise(pairs: DataFrame, countries: Sequence[str], scope: Sequence[str]
         text("dec_currency").alias("currency_dec"),
         inv_text("inv_hts").alias("hts_raw_inv"), blank_to_null(dec_hts).alias("hts_dec"),
         blank_to_null(F.col("inv_master_hts")).alias("master_raw"),
-        F.col("inv_line_amount").alias("line_amount_inv"), plain_decimal("dec_line_amount").alias("line_amount_dec"),
-        F.col("inv_unit_price").alias("unit_price_inv"), plain_decimal("dec_unit_price").alias("unit_price_dec"),
+        F.col("inv_line_amount").alias("line_amount_inv"), clamped_decimal("dec_line_amount").alias("line_amount_dec"),
+        F.col("inv_unit_price").alias("unit_price_inv"), clamped_decimal("dec_unit_price").alias("unit_price_dec"),
         F.col("inv_invoice_total").alias("invoice_total_inv"),
-        plain_decimal("dec_invoice_total").alias("invoice_total_dec"),
+        clamped_decimal("dec_invoice_total").alias("invoice_total_dec"),
         F.col("inv_pair_qty").alias("qty_inv"), F.col("dec_pair_qty").alias("qty_dec"),
-        plain_decimal("dec_statistical_value").alias("statistical_value"),
-        plain_decimal("dec_fee").alias("fee"), plain_decimal("dec_fx_rate", 18, 6).alias("fx"),
-        plain_decimal("dec_duty_amount").alias("duty_dec"), plain_decimal("dec_vat_amount").alias("vat_dec"),
-        percent_to_fraction(plain_decimal("dec_duty_pct", 18, 6)).alias("duty_rate_dec"),
-        percent_to_fraction(plain_decimal("dec_vat_pct", 18, 6)).alias("vat_rate_dec"))
+        clamped_decimal("dec_statistical_value").alias("statistical_value"),
+        clamped_decimal("dec_fee").alias("fee"), clamped_decimal("dec_fx_rate", 18, 6).alias("fx"),
+        clamped_decimal("dec_duty_amount").alias("duty_dec"), clamped_decimal("dec_vat_amount").alias("vat_dec"),
+        percent_to_fraction(clamped_decimal("dec_duty_pct", 18, 6)).alias("duty_rate_dec"),
+        percent_to_fraction(clamped_decimal("dec_vat_pct", 18, 6)).alias("vat_rate_dec"))
 
 
 def _attach_rates(df: DataFrame, tariffs: DataFrame, special: DataFrame, countries) -> DataFrame:
@@ -157,7 +158,7 @@ def _expected_taxes(df: DataFrame, countries) -> DataFrame:
 
 
 def _rounded(measure: str) -> Column:
-    return round_measure(F.col(measure)).cast(MONEY)
+    return clamped(round_measure(F.col(measure)))
 
 
 def _round(df: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def _rollup_declared_totals(df: DataFrame, countries, scope: Sequence[str] = ())
     sums = (df.where(F.col("country").isin(*mx) & F.col("invoice_no_dec").isNotNull())
             .groupBy(*scope, "country", "invoice_no_dec").agg(F.sum(_rounded("invoice_total_dec")).alias("_rolled")))
     out = df.join(sums, [*scope, "country", "invoice_no_dec"], "left")
-    return out.withColumn("invoice_total_dec", F.when(F.col("country").isin(*mx), F.col("_rolled").cast(MONEY))
+    return out.withColumn("invoice_total_dec", F.when(F.col("country").isin(*mx), clamped(F.col("_rolled")))
                           .otherwise(F.col("invoice_total_dec"))).drop("_rolled")
 
 
@@ -406,6 +407,39 @@ def field_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "inv_line_no", *STATUS_COLUMNS)
 
 
+#: Amounts of this size don't fit into the reports, which show the largest number they can hold.
+OVERSIZED = 10 ** 14
+
+
+def oversized_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared lines of the period with a number of 10^14 or more, so that a mistyped rate or amount is found.
+
+    These are the extract's number cells, and, for lines with an invoice line, the expected duty and VAT and Mexico's expected
+    invoice total, all unrounded. One row per line and number; a line's numbers depend on no other line.
+    """
+    t = Tables(spark, tables_dir)
+    cells = in_period_declarations(t.declaration_rows).select("country", "source_file", "row_no", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in DECLARATION_NUMBER_COLUMNS])).alias("cell"))
+    # Fifteen digits before the point, leading zeros apart: exact, where a double would round up to the limit.
+    cells = cells.where(is_plain_decimal("cell.text") & F.col("cell.text").rlike("^-?0*[1-9][0-9]{14}")).select(
+        "country", "source_file", "row_no", "cell.column", plain_double("cell.text").alias("value"))
+
+    pairs = reconciliation_inputs(t, AUDITED_COUNTRIES).where("_dec AND _inv")
+    df = _attach_rates(_normalise(pairs, AUDITED_COUNTRIES, ("dec_fee", "dec_fx_rate")), t.tariff_rates, t.special_rates, AUDITED_COUNTRIES)
+    df = _vat_exemption(df.withColumn("vat_inv", F.lit(None).cast(MONEY)), AUDITED_COUNTRIES)
+    amount, fee, fx = F.col("line_amount_inv").cast("double"), plain_double("dec_fee"), plain_double("dec_fx_rate")
+    duty_rate, vat_rate = F.col("_tax_duty").cast("double"), F.col("_tax_vat").cast("double")
+    duty = (amount + fee) * duty_rate * _per_country(AUDITED_COUNTRIES, lambda p: fx if p.duty_in_local_currency else F.lit(1.0))
+    vat = _per_country(AUDITED_COUNTRIES, lambda p: {
+        "plain": (duty + amount + fee) * vat_rate, "converted_result": (duty + amount + fee) * vat_rate * fx,
+        "converted_base": (duty + amount * fx + fee) * vat_rate}[p.vat_mode])
+    total = _per_country(AUDITED_COUNTRIES, lambda p: F.col("invoice_total_inv").cast("double") * fx if p.invoice_total_in_local_currency else F.lit(None).cast("double"))
+    expected = df.select("country", F.col("dec_source_file").alias("source_file"), F.col("dec_row_no").alias("row_no"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column"), value.alias("value"))
+        for name, value in (("expected_duty", duty), ("expected_vat", F.when(~F.col("vat_exempt"), vat)), ("expected_total", total))])).alias("number"))
+    return cells.unionByName(expected.select("country", "source_file", "row_no", "number.*").where(F.abs("value") >= OVERSIZED))
+
+
 def co_vat_exemptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Colombia: paired lines whose VAT amount and rate were zeroed by the exemption."""
     g = graded_lines(Tables(spark, tables_dir), ["CO"])
@@ -427,7 +461,7 @@ def ar_reclassified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _cl_rounded(t: Tables) -> DataFrame:
     countries = ["CL"]
     df = _normalise(reconciliation_inputs(t, countries), countries)
-    return df.withColumn("line_amount_inv", round_measure(F.col("line_amount_inv")).cast(MONEY))
+    return df.withColumn("line_amount_inv", _rounded("line_amount_inv"))
 
 
 def cl_origin_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

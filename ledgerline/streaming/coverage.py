@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.parse import iso_date
 from ledgerline.functions.text import country_from_name, strip_float_suffix
+from ledgerline.operators.stage import materialize
 from ledgerline.plans.declared import declaration_period
-from ledgerline.plans.deliveries import FEED_COLUMNS, SHIPPED_TERMS, coverage
+from ledgerline.plans.deliveries import FEED_COLUMNS, SHIPPED_TERMS, coverage_lookups, coverage_of
 from ledgerline.tables import SCHEMAS
 
 
@@ -34,10 +35,15 @@ def _feed(spark: SparkSession, folder: str, table: str, first_day, last_day) ->
 
 def coverage_stream(spark: SparkSession, master_dir: str, daily_dir: str, invoice_lines: DataFrame,
                     declaration_rows: DataFrame, sink_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Append coverage rows for newly arrived feed rows; runs until the files present are processed."""
+    """Append coverage rows for newly arrived feed rows; runs until the files present are processed.
+
+    The invoices per delivery and declarations per invoice are worked out once per run and kept in the work folder, so a
+    batch only looks them up.
+    """
     bounds = declaration_period(declaration_rows).first()
     received = (_feed(spark, master_dir, "delivery_master", bounds.first_day, bounds.last_day)
                 .unionByName(_feed(spark, daily_dir, "delivery_daily", bounds.first_day, bounds.last_day)))
-    rows = coverage(received, invoice_lines, declaration_rows)
+    delivered, declared = coverage_lookups(invoice_lines, declaration_rows)
+    rows = coverage_of(received, materialize(delivered, "delivered"), materialize(declared, "declared-invoices"))
     return (rows.writeStream.format("parquet").outputMode("append").option("path", sink_dir)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -80,3 +80,19 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+class StagedTables(Tables):
+    """Input tables of which the extract and the invoice report were staged for an audit.
+
+    ``declaration_rows`` and ``invoice_lines`` are the staged rows of the audited countries, with header cells filled
+    down and entry dates typed. ``declarations_period`` and ``invoices_period`` hold those of the audit period alone.
+    """
+
+    def __init__(self, source: Tables, staged: dict[str, DataFrame]):
+        super().__init__(source.spark, source.tables_dir)
+        self.staged = staged
+
+    def __getattr__(self, name: str) -> DataFrame:
+        name = {"declaration_rows": "declarations_all", "invoice_lines": "invoices_all"}.get(name, name)
+        return self.staged[name] if name in self.staged else super().__getattr__(name)

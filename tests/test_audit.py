@@ -26,9 +26,9 @@ def test_audit_run_resumes_after_a_lost_step(spark, tiny):
 def test_publication_replaces_only_countries_run(spark, tiny):
     out = tempfile.mkdtemp(prefix="publish-test-")
     a.publish_reports_to(spark, tiny, out, ["PE", "CL"])
-    before = spark.read.parquet(f"{out}/line/full").where("country = 'CL'").count()
+    before = a.read_published(spark, out, "lines").where("country = 'CL'").count()
     a.publish_reports_to(spark, tiny, out, ["PE"])
-    after = spark.read.parquet(f"{out}/line/full")
+    after = a.read_published(spark, out, "lines")
     assert after.where("country = 'CL'").count() == before
     assert after.where("country = 'PE'").count() == r.reconcile_pe(spark, tiny).count()
 

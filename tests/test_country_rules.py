@@ -71,6 +71,28 @@ def test_colombia_exempts_cheap_computers_by_the_rounded_rate(spark, tmp_path):
     assert (rows[5].duty_inv, rows[5].vat_inv) == (D("230280.0"), D("765755.1"))
 
 
+@pytest.mark.parametrize(("job", "country"), [(reconcile.reconcile_co, "CO"), (reconcile.reconcile_mx, "MX")])
+def test_an_absurd_rate_changes_its_own_line_only(spark, tmp_path, job, country):
+    fine = {"fx_rate": "3800", "vat_amount": "1", "duty_amount": "1", "invoice_total": "5"}
+    absurd = [{**fine, "fx_rate": "380000000000"}, {**fine, "fx_rate": "9" * 40, "duty_pct": "9" * 12}, {**fine, "fx_rate": "380000000000", "invoice_total": "9" * 20}]
+    prices = [{"line_amount": D("12345678901"), "invoice_total": D("12345678901"), "invoice_no": f"9{i}"} for i in range(4)]
+    tariffs = [rate(country, "1234")]
+
+    def graded(name, lines_declared):
+        made = lines([{**d, "invoice_no": f"9{i}"} for i, d in enumerate(lines_declared)], prices, country, ("1234", "1234"))
+        return report(job, spark, tmp_path / name, **made, tariff_rates=tariffs), f"{tmp_path / name}"
+
+    usual, folder = graded("usual", [fine] * 4)
+    mistyped, mistyped_folder = graded("mistyped", [fine, *absurd])
+    assert mistyped[0] == usual[0]
+    assert [(r.status_vat, r.status_duty) for r in mistyped] == [("DIFFERENT", "DIFFERENT")] * 4
+    assert {r.vat_inv for r in mistyped[1:]} == {D("99999999999999.9999")}
+    found = {(r.row_no, r.column): r.value for r in reconcile.oversized_amounts(spark, mistyped_folder).collect()}
+    assert {row for row, _ in found} == {4, 5, 6}
+    assert found[5, "fx_rate"] == 1e40 and found[6, "expected_vat"] > 1e20 and ((6, "invoice_total") in found) and (5, "duty_pct") not in found
+    assert reconcile.oversized_amounts(spark, folder).count() == 0
+
+
 def test_argentina_taxes_the_reclassified_pair_at_the_declared_code(spark, tmp_path):
     rows = report(reconcile.reconcile_ar, spark, tmp_path, **lines([{}, {"hts": "1111.11"}], [{}, {}], "AR", ("8471.49.00.200J", "85285220000F")),
                   tariff_rates=[rate("AR", "85285220000F"), rate("AR", "84714900200J", "0.16", "0.105", 2)])
