@@ -13,8 +13,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
 _RANDOM = np.random.default_rng(20240801)
-#: Bytes whose sums are held at a time.
-_CHUNK = 1 << 20
+#: Bytes that are hashed at a time; so few that their numbers stay in a core's own cache.
+_CHUNK = 1 << 15
 #: Random numbers for a byte's place in its span: for the lower 16 bits of the place, and for the rest.
 _PLACES = _RANDOM.integers(1, 1 << 64, 1 << 16, dtype=np.uint64)
 _FAR_PLACES = np.append(np.uint64(0), _RANDOM.integers(1, 1 << 64, (1 << 15) - 1, dtype=np.uint64))
