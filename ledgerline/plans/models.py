@@ -184,11 +184,15 @@ def risk_pipeline() -> Pipeline:
 def discrepancy_scores(t: Tables) -> tuple[DataFrame, float]:
     """Train on every month before the latest, score the latest month's lines.
 
-    Returns the scored lines and the area under the ROC curve on that held-out month.
+    Returns the scored lines and the area under the ROC curve on that held-out month. Where there is nothing to learn
+    from, as in an extract of one month, lines have a null risk and the area is not a number.
     """
     rows = materialize(_risk_rows(backfill_reports(t)), "risk-rows")
     latest = rows.agg(F.max(MONTH)).first()[0]
     train, test = rows.where(F.col(MONTH) < latest), rows.where(F.col(MONTH) == latest)
+    if train.isEmpty():
+        columns = (MONTH, "country", "entry_no", "invoice_no_dec", "product_dec", "occurrence")
+        return rows.select(*columns, F.lit(None).cast("double").alias("risk"), F.col("label").cast("boolean").alias("graded_different")), float("nan")
     scored = risk_pipeline().fit(train).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     out = scored.select(MONTH, "country", "entry_no", "invoice_no_dec", "product_dec", "occurrence",

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import models as mo
 from ledgerline.plans.audit import MONTH
 from ledgerline.tables import Tables
+from tests.test_country_rules import folder_of, lines, rate
 
 
 def test_suggestions_beat_or_match_the_invoice_code_on_held_out_products(spark, sf001):
@@ -47,3 +48,9 @@ def test_risk_model_ranks_held_out_month(spark, sf001):
     rows = scored.collect()
     assert all(0.0 <= r.risk <= 1.0 for r in rows)
     assert len({r[MONTH] for r in rows}) == 1
+
+
+def test_an_extract_of_one_month_has_no_risks(spark, tmp_path):
+    made = lines([{}, {"qty": "7"}], [{}, {}], "PE", ("84713000", "8471300000"))
+    rows = mo.discrepancy_risk_model(spark, folder_of(spark, tmp_path, **made, tariff_rates=[rate("PE", "8471300000")])).collect()
+    assert [r.risk for r in rows] == [None, None]
