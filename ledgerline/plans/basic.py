@@ -24,6 +24,7 @@ from ledgerline.functions.tax import percent_to_fraction
 from ledgerline.functions.text import blank_to_null, normalize_currency
 from ledgerline.operators.intervals import count_covering
 from ledgerline.operators.lookup import first_per_key
+from ledgerline.operators.stage import materialize
 from ledgerline.plans.declared import map_origin
 from ledgerline.plans.matching import BASIC_MONTH_TOKEN, KEY, basic_declarations, basic_invoice_lines
 from ledgerline.tables import Tables
@@ -159,9 +160,9 @@ def _tax_counts(lines: DataFrame, dec: DataFrame) -> DataFrame:
 
 
 def basic_report(t: Tables, month_token: str = BASIC_MONTH_TOKEN) -> DataFrame:
-    declared_rows = basic_declarations(t.declaration_rows)
-    dec = _declared_side(t)
-    inv = _invoice_side(t, declared_rows, month_token)
+    # Every check reads both sides again, so each is worked out once.
+    dec = materialize(_declared_side(t), "basic-declared")
+    inv = materialize(_invoice_side(t, dec, month_token), "basic-invoiced")
     per_key = dec.groupBy(*KEY).agg(F.count("*").alias("declared_lines"))
 
     def explode(df, cols):

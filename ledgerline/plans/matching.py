@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import plain_decimal, rounded_quantity, truncated_quantity
-from ledgerline.functions.text import AUDITED_COUNTRIES, normalize_product
+from ledgerline.functions.text import normalize_product
 from ledgerline.operators.occurrence import number_occurrences
 from ledgerline.operators.stage import materialize
 from ledgerline.plans.declared import FILLED_SQL, audited, filled_declarations, in_period_declarations, map_origin
@@ -105,26 +105,17 @@ def pair_lines(declared: DataFrame, invoiced: DataFrame, stage_inputs: bool = Tr
 def pairing_inputs(t: Tables, countries=None) -> tuple[DataFrame, DataFrame]:
     """Declared lines and invoice lines to pair, both staged to the work folder.
 
-    The invoice side takes the invoices that any audited country declares; ``countries`` narrows both sides
-    before they are written. An audit's staged tables have the period's rows ready.
+    The invoice side takes the invoices that any audited country declares, from the declared lines already written;
+    ``countries`` narrows both sides. An audit's staged tables have the period's rows ready.
     """
     wanted = F.lit(True) if countries is None else F.col("country").isin(*countries)
     if isinstance(t, StagedTables):
         rows, lines = audited(t.declarations_period), t.invoices_period.select(*t.invoice_lines.columns)
     else:
         rows, lines = in_period_declarations(t.declaration_rows), t.invoice_lines
-    every = materialize(keyed_declarations(rows, t.origin_codes).where(wanted), "declared")
-    named = every if countries is None or set(countries) >= set(AUDITED_COUNTRIES) else declared_numbers(t)
-    inv = materialize(invoice_lines_to_pair(lines, t.declaration_rows, named).where(wanted), "invoiced")
-    return every, inv
-
-
-def declared_numbers(t: Tables) -> DataFrame:
-    """The invoices that any audited country declares in the period, from the few columns that say so."""
-    if isinstance(t, StagedTables):
-        return audited(t.declarations_period).select("invoice_no")
-    return in_period_declarations(t.declaration_rows.select("source_file", "row_no", "country", "entry_date", "invoice_no"),
-                                  ("country", "entry_date", "invoice_no"))
+    dec = materialize(keyed_declarations(rows, t.origin_codes), "declared")
+    inv = materialize(invoice_lines_to_pair(lines, t.declaration_rows, dec).where(wanted), "invoiced")
+    return dec.where(wanted), inv
 
 
 def paired_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
