@@ -2,9 +2,9 @@
 
 Every step writes its output under one run folder and is skipped when a
 previous run already completed it (Spark writes ``_SUCCESS`` last), so a run
-that failed half-way resumes from the first unfinished step. Publication and
-history use dynamic partition overwrite: a run replaces only the partitions
-(countries, periods) it produced.
+that failed half-way resumes from the first unfinished step. Reports are published
+as one set (``plans.publication``). History uses dynamic partition overwrite: a run
+replaces only the periods and countries it produced.
 """
 
 from __future__ import annotations
