@@ -14,7 +14,7 @@ from ledgerline.operators.stage import materialize
 from ledgerline.plans.audit import MONTH, backfill_reports
 from ledgerline.plans.dimensions import audited_invoice_lines
 from ledgerline.plans.reconcile import STATUS_COLUMNS
-from ledgerline.sources.classification import master_classification, product_descriptions
+from ledgerline.sources.classification import classified_products
 from ledgerline.tables import Tables
 
 # Candidate strategies for a product's master code, from most to least specific feature.
@@ -73,6 +73,10 @@ def _fit_tables(train: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def _stored(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: materialize(table, f"suggestions-{name}") for name, table in tables.items()}
+
+
 def fit_suggestions(train: DataFrame, validation_share: int = 20) -> dict[str, DataFrame]:
     """Learn the lookup tables from ``train`` and each strategy's accuracy per country.
 
@@ -80,14 +84,15 @@ def fit_suggestions(train: DataFrame, validation_share: int = 20) -> dict[str, D
     of the product), so a table is not credited for recalling its own rows; the
     tables used for suggestions are then learned from all of ``train``
     (rows of country, product, description, invoice_code, prefix, family, master_hts).
+    All of them are written to the work folder, so that what uses them only looks them up.
     """
     bucket = F.abs(F.xxhash64("country", "product", F.lit("validation"))) % 100
     fit, check = train.where(bucket >= validation_share), train.where(bucket < validation_share)
-    scored = _candidates(check, _fit_tables(fit))
+    scored = _candidates(check, _stored(_fit_tables(fit)))
     acc = scored.groupBy("country").agg(*[
         F.avg(F.when(F.col(s).isNotNull(), (F.col(s) == F.col("master_hts")).cast("double"))).alias(s)
         for s in STRATEGIES])
-    return {"tables": _fit_tables(train), "accuracy": acc}
+    return {"tables": _stored(_fit_tables(train)), "accuracy": materialize(acc, "suggestion-accuracy")}
 
 
 def _candidates(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -115,12 +120,10 @@ def suggest(df: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
 
 
 def _labelled_products(t: Tables) -> tuple[DataFrame, DataFrame]:
-    feats = product_features(t.invoice_lines).join(
-        product_descriptions(t.lookup_exports), ["country", "product"], "left")
-    codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
-    known = feats.join(codes.where(F.col("master_hts").isNotNull()), ["country", "product"])
-    unknown = feats.join(codes.where(F.col("master_hts").isNotNull()), ["country", "product"], "left_anti")
-    return known, unknown
+    """Invoiced products with a master code, and those without; the lookup pages are read once for both."""
+    products = materialize(product_features(t.invoice_lines).join(
+        classified_products(t.lookup_exports).drop("export_id"), ["country", "product"], "left"), "invoiced-products")
+    return products.where("master_hts IS NOT NULL"), products.where("master_hts IS NULL").drop("master_hts")
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str, share: float = 0.2) -> DataFrame:

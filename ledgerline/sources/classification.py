@@ -28,10 +28,10 @@ def classification_rows(exports: DataFrame) -> DataFrame:
                     F.when(F.col("code") != "", F.col("code")).alias("master_hts"), "description"))
 
 
-def product_descriptions(exports: DataFrame) -> DataFrame:
-    """The description shown with each (country, product), first occurrence winning."""
+def classified_products(exports: DataFrame) -> DataFrame:
+    """One ``master_hts``, its ``export_id`` and the ``description`` per (country, product): the earliest export, then row, wins."""
     return first_per_key(classification_rows(exports), ["country", "product"], ["export_id", "row_pos"],
-                         ["description"])
+                         ["master_hts", "export_id", "description"])
 
 
 def master_classification(exports: DataFrame) -> DataFrame:
