@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.stage import materialize
 
 
+def _with_lowest(edges: DataFrame, lowest: Column) -> DataFrame:
+    """Edges with ``low``, the ``lowest`` value of all edges at their node ``a``.
+
+    A node's edges are spread over 64 parts by their other end, and the result is copied to the parts that the node has. So
+    a node with very many edges is never gathered in one task, and the copies are never more than the edges.
+    """
+    spread = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(64)).cast("int"))
+    nodes = spread.groupBy("a").agg(lowest.alias("low"), F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "part")).alias("parts"))
+    copies = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda part: F.getbit("parts", part) == 1)
+    return spread.join(nodes.select("a", "low", F.explode(copies).alias("part")), ["a", "part"]).drop("part")
+
+
 def edge_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the smallest node it can reach.
 
@@ -16,21 +28,17 @@ def edge_components(edges: DataFrame) -> DataFrame:
     small-star step does so for the smaller ones. Together they settle in a number
     of rounds that grows with the logarithm of the longest chain, and never hold
     more than the given number of edges. Each step finds minima by a partial aggregate
-    and a join, so a hub with very many edges is not gathered in one task. Every
-    round is written to the shared work folder. Returns ``node, label``, without
-    the nodes that label themselves.
+    and a join that spreads each node's edges. Every round is written to the shared
+    work folder. Returns ``node, label``, without the nodes that label themselves.
     """
     edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = materialize(edges.distinct(), "graph-edges")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(lowest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = _with_lowest(both, F.least(F.min("b"), F.col("a"))).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = materialize(large.where("a != b").distinct(), "graph-edges")
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a")
-        small = (small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .unionByName(lowest.select("a", F.col("low").alias("b"))))
+        # Each node keeps its smallest neighbour, and ties its others to it.
+        small = _with_lowest(large, F.min("b")).select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         edges = materialize(small.distinct(), "graph-edges")
         # Done when every node points to one label only, and no label points anywhere.
         ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("labels")).unionByName(

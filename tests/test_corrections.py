@@ -33,7 +33,12 @@ def edits(a, b):
 def test_nearest_texts_equal_brute_force(spark):
     rng = random.Random(8)
     word = lambda n: "".join(rng.choice("abAB9é😀") for _ in range(n))
-    changed = lambda t: "".join(rng.choice(["", "Z", c + "b"]) if rng.random() < 0.05 else c for c in t)
+
+    def changed(text):
+        for place in rng.sample(range(len(text) - 2), 2):
+            text = text[:place] + rng.choice(["", "Z", text[place] + "Z"]) + text[place + 1:]
+        return text
+
     long = [word(40) for _ in range(15)]
     asked = [("g", w) for w in ["", "a", "ß", *(word(rng.randrange(3, 9)) for _ in range(120)), *long]] + [("h", "abab"), (None, "abab"), ("g", None)]
     known = [("g", w) for w in ["", "Ab", *(word(rng.randrange(3, 9)) for _ in range(120)), *(changed(t) for t in long * 6)]] + [(None, "abab"), ("h", None)]

@@ -28,6 +28,13 @@ def test_chains_stars_and_random_graphs(spark):
     assert {r.node: r.label for r in found.collect()} == plain_labels([e for e in edges if e[0] != e[1]])
 
 
+def test_binary_nodes_and_a_hub_with_nearly_all_edges(spark):
+    name = lambda i: i.to_bytes(4, "big")
+    edges = [(name(70_000), name(i)) for i in range(5, 20_005)] + [(name(i), name(i + 1)) for i in range(90_000, 90_004)]
+    found = edge_components(spark.createDataFrame(edges, "a binary, b binary"))
+    assert {bytes(r.node): bytes(r.label) for r in found.collect()} == plain_labels(edges)
+
+
 def test_shared_links(spark):
     nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), (None,)], "node string")
     links = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), ("c", 2), ("d", None), ("d", 3)], "node string, link int")
