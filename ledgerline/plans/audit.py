@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.compare import ACCEPTED_PAIR, BLANK_IN_DECLARATION, BLANK_IN_MASTER, DIFFERENT, EQUAL
 from ledgerline.functions.text import AUDITED_COUNTRIES, DECLARED_COUNTRY_CODES, declared_country, normalize_product
 from ledgerline.operators.period import period_label
 from ledgerline.operators.stage import materialize, path_exists, temporary_copies
@@ -29,7 +30,7 @@ from ledgerline.plans.followup import monthly_declarations, outdated_months
 from ledgerline.plans.invoices import declared_invoice_lines
 from ledgerline.plans.matching import DECLARED_PAIR_COLUMNS, INVOICE_PAIR_COLUMNS, KEY, pair_lines
 from ledgerline.plans.publication import MANIFEST, newest_manifest, publish_set, read_published
-from ledgerline.plans.reconcile import broker_edition, line_report, scorecard
+from ledgerline.plans.reconcile import STATUS_COLUMNS, broker_edition, line_report, scorecard
 from ledgerline.functions.parse import rounded_quantity, truncated_quantity
 from ledgerline.sources.classification import master_classification
 from ledgerline.session import work_dir
@@ -224,6 +225,21 @@ def backfill_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecard(broker_edition(backfill_reports(Tables(spark, tables_dir))), [MONTH])
 
 
+def entry_period_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, declared lines and graded outcomes per country and month, to follow how accurately the broker declares.
+
+    Outcomes are counted over all criteria of the broker edition's lines, those without a fault of the invoice.
+    """
+    report = materialize(backfill_reports(Tables(spark, tables_dir)), "every-month")
+    lines = report.groupBy("country", F.col(MONTH).alias("month")).agg(F.count_distinct("entry_no").alias("entries"), F.count("*").alias("lines"))
+    statuses = F.array(*STATUS_COLUMNS)
+    outcomes = {"equal": EQUAL, "different": DIFFERENT, "blank_in_declaration": BLANK_IN_DECLARATION, "blank_in_master": BLANK_IN_MASTER, "accepted": ACCEPTED_PAIR}
+    number = lambda status: F.size(F.filter(statuses, lambda s: s == status)).cast("long")
+    graded = broker_edition(report).groupBy("country", F.col(MONTH).alias("month")).agg(
+        F.count("*").alias("broker_lines"), *[F.sum(number(status)).alias(name) for name, status in outcomes.items()])
+    return lines.join(graded, ["country", "month"], "left").na.fill(0, ["broker_lines", *outcomes])
+
+
 HISTORY_KEY = ["country", "entry_no", "invoice_no_dec", "product_dec", "occurrence"]
 
 

@@ -158,7 +158,8 @@ dec_num AS (
 inv_num AS (
   SELECT *, CASE WHEN country IS NULL OR invoice_no IS NULL OR product IS NULL THEN 1
             ELSE row_number() OVER (PARTITION BY country, invoice_no, product
-                 ORDER BY origin NULLS LAST, pair_qty NULLS LAST, line_no) END AS occurrence
+                 ORDER BY origin NULLS LAST, pair_qty NULLS LAST, line_no,
+                          line_amount NULLS LAST, unit_price NULLS LAST, hts NULLS LAST) END AS occurrence
   FROM inv_lines
 )"""
 

@@ -407,6 +407,15 @@ def field_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "inv_line_no", *STATUS_COLUMNS)
 
 
+def unrounded_taxes(amount: Column, fee: Column, fx: Column, duty_rate: Column, vat_rate: Column) -> tuple[Column, Column]:
+    """Expected duty and VAT by the formulas of the line's country, as doubles of any size."""
+    duty = (amount + fee) * duty_rate * _per_country(AUDITED_COUNTRIES, lambda p: fx if p.duty_in_local_currency else F.lit(1.0))
+    vat = _per_country(AUDITED_COUNTRIES, lambda p: {
+        "plain": (duty + amount + fee) * vat_rate, "converted_result": (duty + amount + fee) * vat_rate * fx,
+        "converted_base": (duty + amount * fx + fee) * vat_rate}[p.vat_mode])
+    return duty, vat
+
+
 #: Amounts of this size don't fit into the reports, which show the largest number they can hold.
 OVERSIZED = 10 ** 14
 
@@ -429,10 +438,7 @@ def oversized_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _vat_exemption(df.withColumn("vat_inv", F.lit(None).cast(MONEY)), AUDITED_COUNTRIES)
     amount, fee, fx = F.col("line_amount_inv").cast("double"), plain_double("dec_fee"), plain_double("dec_fx_rate")
     duty_rate, vat_rate = F.col("_tax_duty").cast("double"), F.col("_tax_vat").cast("double")
-    duty = (amount + fee) * duty_rate * _per_country(AUDITED_COUNTRIES, lambda p: fx if p.duty_in_local_currency else F.lit(1.0))
-    vat = _per_country(AUDITED_COUNTRIES, lambda p: {
-        "plain": (duty + amount + fee) * vat_rate, "converted_result": (duty + amount + fee) * vat_rate * fx,
-        "converted_base": (duty + amount * fx + fee) * vat_rate}[p.vat_mode])
+    duty, vat = unrounded_taxes(amount, fee, fx, duty_rate, vat_rate)
     total = _per_country(AUDITED_COUNTRIES, lambda p: F.col("invoice_total_inv").cast("double") * fx if p.invoice_total_in_local_currency else F.lit(None).cast("double"))
     expected = df.select("country", F.col("dec_source_file").alias("source_file"), F.col("dec_row_no").alias("row_no"), F.explode(F.array(*[
         F.struct(F.lit(name).alias("column"), value.alias("value"))
