@@ -60,3 +60,14 @@ def test_whole_pipeline(spark, sf001):
     pieces = corpus_pipeline.run(spark, sf001).toPandas()
     assert set(pieces.doc_id) < kept <= docs.keys()
     assert pieces.groupby("sequence_id").length.sum().max() == 4096
+
+
+def test_what_each_source_keeps(spark, tmp_path):
+    """Made-up sources: one with copies, one whose only text has no letters, and documents without a source."""
+    rows = [(1, TEXT, "en", "copies"), (2, TEXT, "en", "copies"), (3, OTHER, "en", "copies"), (4, "12 34", "en", "numbers"), (5, f"{OTHER} and {TEXT}", None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {}
+    for row in corpus_pipeline.kept_by_source(spark, str(tmp_path)).orderBy("stage").collect():
+        found.setdefault(row.source, []).append((row.documents, round(row.share, 2)))
+    assert found == {"copies": [(3, 1), (3, 1), (3, 1), (2, 0.67)], "numbers": [(1, 1), (0, 0), (0, 0), (0, 0)], None: [(1, 1)] * 4}
