@@ -7,6 +7,8 @@ takes the documents that the one before has kept; all but the last return their
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,9 +87,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each stage's result is written to the shared work folder."""
+def stage_results(spark: SparkSession, sf_dir: str, stages: list) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages to the table ``documents``, one after the other; each result is written to the shared work folder."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the packed sequences."""
+    *_, (_, packed) = stage_results(spark, sf_dir, STAGES)
+    return packed
+
+
+def kept_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many documents of each source are left after each stage, to find sources that lose most of theirs.
+
+    One row per source and stage, also where none is left, with the share of the source's documents. Stage 0 is the
+    whole table. Packing keeps every document, so it isn't listed. Documents without a source form a source of their own.
+    """
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    results = [("all documents", docs), *stage_results(spark, sf_dir, STAGES[:-1])]
+    left = None
+    for number, (_, kept) in enumerate(results):
+        counts = kept.groupBy("source").agg(F.count("*").alias("documents")).withColumn("stage", F.lit(number))
+        left = counts if left is None else left.unionByName(counts)
+    numbers = [F.coalesce(F.sum(F.when(F.col("stage") == n, F.col("documents"))), F.lit(0)) for n in range(len(results))]
+    stages = F.array(*[F.struct(F.lit(n).alias("stage"), F.lit(results[n][0]).alias("name"), numbers[n].alias("documents"),
+                                (numbers[n] / numbers[0]).alias("share")) for n in range(len(results))])
+    return left.groupBy("source").agg(stages.alias("stages")).select("source", F.inline("stages"))
