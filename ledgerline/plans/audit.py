@@ -221,8 +221,13 @@ def reconcile_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scorecards of the broker edition for every month."""
-    return scorecard(broker_edition(backfill_reports(Tables(spark, tables_dir))), [MONTH])
+    """Scorecards of the broker edition for every month.
+
+    The statuses are written first, as for ``broker_report``: the edition's filter and the counts then read them
+    stored, rather than evaluate the nested rules behind them again for every criterion.
+    """
+    graded = backfill_reports(Tables(spark, tables_dir)).select(MONTH, "country", *STATUS_COLUMNS)
+    return scorecard(broker_edition(materialize(graded, "every-month")), [MONTH])
 
 
 def entry_period_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,12 @@ def test_history_merge_is_idempotent(spark, tiny):
     stored = spark.read.parquet(hist_dir)
     assert stored.count() == first
     assert stored.groupBy(a.MONTH, *a.HISTORY_KEY).count().where("count > 1").count() == 0
+
+
+def test_monthly_scorecards_count_stored_statuses(spark, tiny):
+    """The rules behind the statuses are no part of the plan that counts them, where they would run once per criterion."""
+    cards = a.backfill_scorecards(spark, tiny)
+    assert "Join" not in cards._jdf.queryExecution().optimizedPlan().toString()
+    latest = cards.agg(F.max(a.MONTH)).first()[0]
+    own = cards.where(F.col(a.MONTH) == latest).drop(a.MONTH)
+    assert own.count() and sorted(own.collect()) == sorted(r.criterion_scorecard(spark, tiny).collect())
