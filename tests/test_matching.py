@@ -64,3 +64,19 @@ def test_keys_are_not_concatenated(spark):
                                 "country string, invoice_no string, product string, origin string, "
                                 "pair_qty long, line_no int, _tiebreak long")
     assert m.pair_lines(dec, inv).count() == 2
+
+
+def test_crowded_keys_pair_like_others(spark):
+    """Each line moves once; keys with very many lines are spread over tasks and give the same pairs."""
+    dec = spark.range(60).selectExpr(
+        "'PE' AS country", "if(id % 9 = 0, null, concat('9', id % 4)) AS invoice_no", "'A' AS product", "if(id % 5 = 0, null, 'US') AS origin",
+        "id % 7 AS pair_qty", "'f' AS source_file", "id AS row_no")
+    inv = spark.range(50).selectExpr(
+        "'PE' AS country", "concat('9', id % 6) AS invoice_no", "'A' AS product", "if(id % 3 = 0, null, 'US') AS origin", "id % 8 AS pair_qty",
+        "id AS line_no", "1 AS line_amount", "1 AS unit_price", "'h' AS hts", "id AS _tiebreak")
+    plain, spread = m.pair_lines(dec, inv), m.pair_lines(dec, inv, crowded_from=12)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(plain) == rows(spread) and plain.columns == spread.columns
+    assert plain.where("_dec").count() == 60 and plain.where("_inv").count() == 50
+    shuffles = plain.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles == 1
