@@ -23,15 +23,15 @@ from ledgerline.functions.text import AUDITED_COUNTRIES, DECLARED_COUNTRY_CODES,
 from ledgerline.operators.period import period_label
 from ledgerline.operators.stage import materialize, path_exists, temporary_copies
 from ledgerline.plans.declarations import unparsed_entry_dates
-from ledgerline.plans.declared import audited, declaration_period, filled_declarations, map_origin, with_period
+from ledgerline.plans.declared import audited, declaration_period, filled_declarations, with_period
 from ledgerline.plans.deliveries import coverage, received_deliveries
 from ledgerline.plans.dimensions import audited_invoice_lines
 from ledgerline.plans.followup import monthly_declarations, outdated_months
 from ledgerline.plans.invoices import declared_invoice_lines
-from ledgerline.plans.matching import DECLARED_PAIR_COLUMNS, INVOICE_PAIR_COLUMNS, KEY, pair_lines
+from ledgerline.plans.matching import INVOICE_PAIR_COLUMNS, KEY, keyed_declarations, pair_lines
 from ledgerline.plans.publication import MANIFEST, newest_manifest, publish_set, read_published
 from ledgerline.plans.reconcile import STATUS_COLUMNS, broker_edition, line_report, scorecard
-from ledgerline.functions.parse import rounded_quantity, truncated_quantity
+from ledgerline.functions.parse import truncated_quantity
 from ledgerline.sources.classification import master_classification
 from ledgerline.session import work_dir
 from ledgerline.tables import SCHEMAS, StagedTables, Tables, table_path
@@ -187,32 +187,31 @@ def monthly_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_run(spark, tables_dir, _folder_for(spark, tables_dir, "audit"))
 
 
-def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, months: Sequence[date] | None = None) -> DataFrame:
-    """Pairings for every month of the extract, or for some ``months`` (their first days): each declared line in its entry month,
-    each invoice line in every month whose declarations name its invoice."""
-    filled = audited(filled_declarations(t.declaration_rows)).where(
-        F.col("entry_day").isNotNull() & F.col("country").isin(*countries))
-    wanted = F.lit(True) if months is None else F.trunc("entry_day", "month").isin(*months)
-    dec = filled.where(wanted).withColumn(MONTH, F.trunc("entry_day", "month")) \
-        .withColumn("product", normalize_product("product"))
-    dec = (map_origin(dec, t.origin_codes).withColumn("pair_qty", rounded_quantity("qty"))
-           .select(MONTH, *DECLARED_PAIR_COLUMNS))
-    named = (audited(filled_declarations(t.declaration_rows.select(
-        "source_file", "row_no", "country", "entry_date", "invoice_no"), ("country", "entry_date", "invoice_no")))
-        .where(F.col("entry_day").isNotNull() & F.col("invoice_no").isNotNull() & wanted)
-        .select(F.trunc("entry_day", "month").alias(MONTH), "invoice_no").distinct())
-    lines = audited_invoice_lines(t.invoice_lines).where(F.col("country").isin(*countries))
+def monthly_lines(t: Tables, months: Sequence[date] | None = None) -> DataFrame:
+    """Declared lines of all audited countries, ready to pair and written once, with their month: every one, or some ``months`` (their first days)."""
+    filled = audited(filled_declarations(t.declaration_rows)).where(F.col("entry_day").isNotNull())
+    if months is not None:
+        filled = filled.where(F.trunc("entry_day", "month").isin(*months))
+    return materialize(keyed_declarations(filled, t.origin_codes), "declared", "zstd").withColumn(MONTH, F.trunc("entry_day", "month"))
+
+
+def monthly_pairs(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, declared: DataFrame | None = None) -> DataFrame:
+    """Pairings for every month of the extract, or for those of the ``declared`` lines: each declared line in its entry month,
+    each invoice line in every month whose declarations, of any audited country, name its invoice."""
+    every = monthly_lines(t) if declared is None else declared
+    named = every.where(F.col("invoice_no").isNotNull()).select(MONTH, "invoice_no").distinct()
+    wanted = F.col("country").isin(*countries)
     codes = master_classification(t.lookup_exports).select("country", "product", "master_hts")
-    inv = (lines.join(named, "invoice_no").join(codes, ["country", "product"], "left")
+    inv = (audited_invoice_lines(t.invoice_lines).where(wanted).join(named, "invoice_no").join(codes, ["country", "product"], "left")
            .withColumn("pair_qty", truncated_quantity("line_qty"))
            .withColumn("_tiebreak", F.xxhash64(*t.invoice_lines.columns))
            .select(MONTH, *INVOICE_PAIR_COLUMNS, "master_hts"))
-    return pair_lines(dec, inv, keys=[MONTH, *KEY])
+    return pair_lines(every.where(wanted), materialize(inv, "invoiced", "zstd"), stage_inputs=False, keys=[MONTH, *KEY])
 
 
-def backfill_reports(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, months: Sequence[date] | None = None) -> DataFrame:
-    """Full-edition line reports for every month, or for some, with ``period_month``."""
-    return line_report(t, countries, monthly_pairs(t, countries, months), [MONTH])
+def backfill_reports(t: Tables, countries: Sequence[str] = AUDITED_COUNTRIES, declared: DataFrame | None = None) -> DataFrame:
+    """Full-edition line reports for every month, or for those of the ``declared`` lines, with ``period_month``."""
+    return line_report(t, countries, monthly_pairs(t, countries, declared), [MONTH])
 
 
 def reconcile_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,11 +266,12 @@ def report_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     history_dir = f"{_folder_for(spark, tables_dir, 'history')}/lines"
     with temporary_copies(spark):
-        every = backfill_reports(t)
+        declared = monthly_lines(t)
+        every = backfill_reports(t, declared=declared)
         merge_history(every, history_dir)
         latest = read_history(spark, history_dir, every).agg(F.max(MONTH)).first()[0]
         if latest is not None:
-            rerun = materialize(backfill_reports(t, months=[latest]), "rerun-month")
+            rerun = materialize(backfill_reports(t, declared=declared.where(F.col(MONTH) == latest)), "rerun-month", "zstd")
             merge_history(rerun, history_dir, [(latest, country) for country in AUDITED_COUNTRIES])
     return read_history(spark, history_dir, every)
 
@@ -304,7 +304,7 @@ def restate_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = [(row.month, row.country) for row in outdated.select("month", "country").collect()]  # a row per country and month
     if found:
         with temporary_copies(spark):
-            reports = backfill_reports(t, sorted({country for _, country in found}), sorted({month for month, _ in found}))
+            reports = backfill_reports(t, sorted({country for _, country in found}), monthly_lines(t, sorted({month for month, _ in found})))
             rerun = reports.join(outdated.select(F.col("month").alias(MONTH), "country"), [MONTH, "country"], "left_semi").select(*reports.columns)
-            merge_history(materialize(rerun, "rerun-months"), f"{_folder_for(spark, tables_dir, 'history')}/lines", found)
+            merge_history(materialize(rerun, "rerun-months", "zstd"), f"{_folder_for(spark, tables_dir, 'history')}/lines", found)
     return restated_pairs(t, outdated)
