@@ -176,12 +176,13 @@ def _risk_rows(history: DataFrame) -> DataFrame:
 
 
 def risk_pipeline() -> Pipeline:
-    index = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in RISK_TEXT]
+    # One indexer for all columns, which reads the lines once.
+    index = StringIndexer(inputCols=RISK_TEXT, outputCols=[f"{c}_i" for c in RISK_TEXT], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in RISK_TEXT], outputCols=[f"{c}_v" for c in RISK_TEXT],
                            handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_v" for c in RISK_TEXT] + RISK_NUMBERS, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*index, onehot, assemble, model])
+    return Pipeline(stages=[index, onehot, assemble, model])
 
 
 def discrepancy_scores(t: Tables) -> tuple[DataFrame, float]:
