@@ -234,7 +234,8 @@ def entry_period_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Outcomes are counted over all criteria of the broker edition's lines, those without a fault of the invoice.
     """
-    report = materialize(backfill_reports(Tables(spark, tables_dir)), "every-month")
+    reports = backfill_reports(Tables(spark, tables_dir)).select(MONTH, "country", "entry_no", *STATUS_COLUMNS)
+    report = materialize(reports, "every-month")
     lines = report.groupBy("country", F.col(MONTH).alias("month")).agg(F.count_distinct("entry_no").alias("entries"), F.count("*").alias("lines"))
     statuses = F.array(*STATUS_COLUMNS)
     outcomes = {"equal": EQUAL, "different": DIFFERENT, "blank_in_declaration": BLANK_IN_DECLARATION, "blank_in_master": BLANK_IN_MASTER, "accepted": ACCEPTED_PAIR}
