@@ -5,7 +5,7 @@ such data in other ways, or beside other numbers that spoil a pattern. So genera
 many overlapping spans, boosted trees score each by its format and context, and a threshold that was
 calibrated for its kind decides.
 
-The trees learn from the corpus itself: the strict spans of a bounded number of documents are written in other ways where they stand,
+The trees learn from the corpus itself: the strict spans of all documents are written in other ways where they stand,
 or replaced by harmless numbers such as dates and prices. Whatever the generators propose in the rewritten
 passage is an example, and so is what they propose elsewhere.
 """
@@ -15,25 +15,25 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, islice
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerline.llm.boosting import BoostedTrees
+from ledgerline.llm.boosting import BoostedTrees, by_kind, fit_by_kind
+from ledgerline.operators.stage import materialize, temporary_copies
 from ledgerline.tables import table_path
 
 KINDS = ("email", "ip", "card", "phone")
-#: Examples that the trees learn from, and how many harmless candidates in a thousand may pass the threshold.
-EXAMPLES, HARMLESS_PER_THOUSAND = 40_000, 1
+#: How many harmless candidates in a thousand may pass the threshold.
+HARMLESS_PER_THOUSAND = 1
 LEAST_PRECISION, LEAST_EXAMPLES = 0.99, 20
 #: Candidates whose features are held at a time.
 SCORED_AT_ONCE = 20_000
@@ -67,7 +67,7 @@ class Span(NamedTuple):
 
 
 class Detector(NamedTuple):
-    """For each kind that may have further spans: its trees, and the score from which a span counts."""
+    """For each kind that may have further spans: its trees, and the step of log-odds from which a span counts."""
 
     trees: dict[str, BoostedTrees]
     thresholds: dict[str, float]
@@ -209,41 +209,53 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  ["part", "kind", "label", "features"])
 
 
+def _steps(odds: np.ndarray) -> np.ndarray:
+    """Log-odds in whole hundredths: few enough to count all examples by them."""
+    return np.floor(100 * odds)
+
+
+def _scored(trees: dict[str, BoostedTrees]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, x, y in by_kind(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(y)), pa.array(_steps(trees[kind].odds(x))), pa.array(y)], ["kind", "step", "label"])
+
+    return run
+
+
 def fit_detector(documents: DataFrame) -> Detector:
     """Learn to tell personal data in unusual spelling from other numbers and words.
 
-    ``documents`` needs ``text``. At most ``EXAMPLES`` different examples from all documents are used; those of a quarter of the texts
+    ``documents`` needs ``text``. All different examples from all documents are used; those of a quarter of the texts
     set the thresholds. A kind with too few examples gets none, and has only its strict spans.
     """
     texts = documents.where(F.col("text").rlike("[0-9@]")).select("text")
-    found = texts.mapInArrow(_examples, "part int, kind string, label int, features array<double>").distinct()
-    table = found.orderBy(F.xxhash64("features", "kind", "label", "part")).limit(EXAMPLES).toArrow()
-    trees, thresholds = {}, {}
-    for kind in KINDS:
-        own = table.filter(pc.equal(table.column("kind"), kind))
-        x, y = np.array(own.column("features").to_pylist()), own.column("label").to_numpy()
-        held_out = own.column("part").to_numpy() == 0
-        if min((y & ~held_out).sum(), (y & held_out).sum()) < LEAST_EXAMPLES:
-            continue
-        trees[kind] = BoostedTrees().fit(x[~held_out], y[~held_out])
-        scores, truth = trees[kind].score(x[held_out]), y[held_out] == 1
-        order = np.argsort(-scores, kind="stable")
-        right, wrong = np.cumsum(truth[order]), np.cumsum(~truth[order])
-        last = np.append(np.diff(scores[order]) != 0, True)  # equal scores pass together
-        fine = last & (1000 * wrong <= HARMLESS_PER_THOUSAND * (~truth).sum()) & (right >= LEAST_PRECISION * (right + wrong))
-        thresholds[kind] = float(scores[order][fine].min()) if fine.any() else np.inf
+    with temporary_copies(documents.sparkSession):
+        found = materialize(texts.mapInArrow(_examples, "part int, kind string, label int, features array<double>").distinct(), "span-examples")
+        held_out = F.col("part") == 0
+        personal = found.where("label = 1").groupBy("kind").agg(F.count_if(held_out).alias("held_out"), F.count_if(~held_out).alias("learned"))
+        kinds = [r.kind for r in personal.collect() if min(r.held_out, r.learned) >= LEAST_EXAMPLES]
+        found = found.where(F.col("kind").isin(kinds))
+        trees = fit_by_kind(found.where(~held_out))
+        steps = (found.where(held_out).mapInArrow(_scored(trees), "kind string, step double, label int")
+                 .groupBy("kind", "step").agg(F.count_if(F.col("label") == 1).alias("right"), F.count_if(F.col("label") == 0).alias("wrong")).toPandas())
+    thresholds = {}
+    for kind in trees:
+        own = steps[steps["kind"] == kind].sort_values("step", ascending=False)
+        right, wrong = own["right"].cumsum(), own["wrong"].cumsum()
+        fine = (1000 * wrong <= HARMLESS_PER_THOUSAND * own["wrong"].sum()) & (right >= LEAST_PRECISION * (right + wrong))
+        thresholds[kind] = float(own["step"][fine].min()) if fine.any() else np.inf
     return Detector(trees, thresholds)
 
 
 def _likely(found: Iterator[tuple[int, str, Span]], detector: Detector) -> Iterator[tuple[int, Span, float]]:
-    """The candidates whose score reaches their kind's threshold."""
+    """The candidates whose log-odds reach their kind's threshold."""
     while part := list(islice(found, SCORED_AT_ONCE)):
         values, kinds = np.array([features(text, span) for _, text, span in part]), np.array([span.kind for *_, span in part])
         for kind, trees in detector.trees.items():
             own = np.flatnonzero(kinds == kind)
-            scores = trees.score(values[own])
-            for i in np.flatnonzero(scores >= detector.thresholds[kind]):
-                yield part[own[i]][0], part[own[i]][2], float(scores[i])
+            odds = trees.odds(values[own])
+            for i in np.flatnonzero(_steps(odds) >= detector.thresholds[kind]):
+                yield part[own[i]][0], part[own[i]][2], float(odds[i])
 
 
 def find_spans(texts: list[str], detector: Detector) -> list[tuple[list[Span], list[Span]]]:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerline.llm.boosting import BoostedTrees
+from ledgerline.llm.boosting import BoostedTrees, fit_by_kind
 from ledgerline.llm.personal_data import KINDS, add_personal_data, document_personal_data, find_spans, fit_detector, strict_spans
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -99,3 +99,20 @@ def test_boosted_trees_learn_what_no_line_separates():
     y = (x[:, 0] * x[:, 1] > 0).astype(int)
     trees = BoostedTrees().fit(x[:3000], y[:3000])
     assert ((trees.score(x[3000:]) > 0.5) == y[3000:]).mean() > 0.95
+
+
+def test_trees_of_a_table_equal_those_of_its_array(spark):
+    x = np.random.default_rng(2).integers(0, 60, (900, 3)).astype(float)
+    y = (x[:, 0] > x[:, 1]).astype(int)
+    rows = [("ab"[i % 2], int(y[i]), x[i].tolist()) for i in range(900)]
+    found = fit_by_kind(spark.createDataFrame(rows, "kind string, label int, features array<double>").repartition(5))
+    for i, kind in enumerate("ab"):
+        assert (found[kind].score(x) == BoostedTrees().fit(x[i::2], y[i::2]).score(x)).all()
+
+
+def test_few_addresses_among_very_many_numbers_are_learned(spark):
+    dice = random.Random(7)
+    numbers = ["".join(f"{dice.randrange(10 ** dice.randrange(1, 6))}{dice.choice(' -./')}" for _ in range(200)) for _ in range(300)]
+    addresses = [f"write to {'a' * (1 + i % 40)}@{'b' * (1 + i // 40)}.example.com" for i in range(160)]
+    detector = fit_detector(spark.createDataFrame([(t,) for t in numbers + addresses], "text string"))
+    assert "email" in detector.trees
