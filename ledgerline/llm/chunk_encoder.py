@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 from unicodedata import is_normalized
 
@@ -28,6 +29,8 @@ _CHUNKS = re.compile(f"[^{SPACE}]+")
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: What no Latin text holds, or what Python's own patterns class otherwise: separators, and numbers that are no digits.
 _NOT_PLAIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
+#: All letters among the rest. A set of characters is matched faster than a class.
+_PLAIN_LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -52,7 +55,7 @@ class WordSplitter:
         pattern = next((x["pattern"]["Regex"] for x in steps if x["type"] == "Split"), BYTE_LEVEL_WORDS)
         self.exact, self.normal = regex.compile(pattern), normal
         plain = pattern.replace(r"[^\s\p{L}\p{N}]", r"(?:[^\w\s]|_)").replace(r"[\p{L}]", r"\p{L}").replace(r"[\p{N}]", r"\p{N}")
-        self.plain = re.compile(plain.replace(r"\p{L}", r"[^\W\d_]").replace(r"\p{N}", r"\d"))
+        self.plain = re.compile(plain.replace(r"\p{L}", f"[{_PLAIN_LETTERS}]").replace(r"\p{N}", r"\d"))
 
     def words(self, text: str) -> list[str]:
         if _NOT_PLAIN.search(text) is None and (self.normal is None or is_normalized("NFC", text)):
@@ -72,16 +75,16 @@ class WordEncoder:
     def __init__(self, split: Callable[[str], list[str]], encode_words: Callable[[list[str]], list[bytes]],
                  encode_whole: Callable[[str], bytes], special: list[str]):
         self.split, self.encode_words, self.encode_whole, self.special = split, encode_words, encode_whole, special
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Id bytes of each text; a null text counts as empty."""
         if len(self.known) > CACHE_WORDS:
-            self.known.clear()
+            self.known = {"": b""}
         words = [self.split(text) if text else [] for text in texts]
         new = list(set().union(*words).difference(self.known))  # a difference from keys() would walk all of them
         self.known.update(zip(new, self.encode_words(new), strict=True))
-        out = [b"".join(map(self.known.__getitem__, own)) for own in words]
+        out = [b"".join(itemgetter("", "", *own)(self.known)) for own in words]  # with two keys or more it gives a tuple
         for word in new:
             if len(word) > LONGEST_CACHED:
                 del self.known[word]

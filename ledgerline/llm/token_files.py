@@ -31,6 +31,7 @@ END_ID = 2
 
 #: Ids per word and bits per id, by selector.
 LAYOUTS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
+_POWERS = np.uint64(1) << np.arange(60, dtype=np.uint64)
 
 _DDL = "part int, part_start long, n_ids long, doc_ids array<long>, lengths array<long>, block_words array<long>, words binary"
 _SCHEMA = pa.schema([("part", pa.int32()), ("part_start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -41,17 +42,16 @@ def encode_block(ids: np.ndarray) -> np.ndarray:
     """Pack non-negative ids below 2**60 into words, each with as many of the next ids as fit."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    chosen = np.full(n, len(LAYOUTS) - 1, np.int64)
-    here = np.arange(n)
-    largest = int(ids.max(initial=0))
+    chosen = np.full(n, len(LAYOUTS) - 1, np.uint8)
+    # The bits of the widest of the next ids, for ever more of them; after the last id come zeros.
+    widest, seen = np.searchsorted(_POWERS, ids, "right").astype(np.uint8), 1
     for selector in range(len(LAYOUTS) - 2, -1, -1):
         count, bits = LAYOUTS[selector]
-        if largest >> bits:
-            wide = np.where(ids >> np.uint64(bits) > 0, here, n + 60)
-            clear = np.minimum.accumulate(wide[::-1])[::-1] - here
-            chosen[clear >= count] = selector
-        else:
-            chosen[:] = selector
+        while seen < count:
+            more = min(seen, count - seen)
+            np.maximum(widest[:-more], widest[more:], out=widest[:-more])
+            seen += more
+        chosen[widest <= bits] = selector
     step = np.array([count for count, _ in LAYOUTS])[chosen].tolist()
     starts, at = [], 0
     while at < n:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerline.llm.chunk_encoder import tokenizer_json
-from ledgerline.llm.token_files import (BLOCK_IDS, decode_block, document_token_files, encode_block, read_token_files,
+from ledgerline.llm.token_files import (BLOCK_IDS, LAYOUTS, decode_block, document_token_files, encode_block, read_token_files,
                                         write_token_files)
 
 
@@ -24,6 +24,16 @@ def test_small_ids_share_a_word():
     assert len(encode_block(np.full(600, 30_000, np.uint64))) == 150
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.integers(0, 60).flatmap(lambda bits: st.integers(0, (1 << bits) - 1)), max_size=300))
+def test_each_word_holds_as_many_ids_as_fit(ids):
+    at = 0
+    for word in encode_block(np.array(ids, np.uint64)).tolist():
+        fitting = [i for i, (count, bits) in enumerate(LAYOUTS) if max(ids[at:at + count]) < 1 << bits]
+        assert word & 15 == fitting[0]
+        at += LAYOUTS[fitting[0]][0]
+
+
 def expected(rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     out, start = [], 0
