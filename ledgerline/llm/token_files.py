@@ -28,6 +28,8 @@ from ledgerline.tables import table_path
 BLOCK_IDS = 1 << 16
 RUN_IDS = 1 << 19
 END_ID = 2
+#: Texts encoded at once: the more, the fewer times a frequent word is looked up.
+RUN_CHARACTERS = 1 << 22
 
 #: Ids per word and bits per id, by selector.
 LAYOUTS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
@@ -51,14 +53,20 @@ def encode_block(ids: np.ndarray) -> np.ndarray:
             more = min(seen, count - seen)
             np.maximum(widest[:-more], widest[more:], out=widest[:-more])
             seen += more
-        chosen[widest <= bits] = selector
-    step = np.array([count for count, _ in LAYOUTS])[chosen].tolist()
-    starts, at = [], 0
+        chosen -= widest <= bits  # ids that fit a layout fit all later ones
+    # Where the next word starts after one at each id, and the 2nd, 4th, 8th and 16th: only every 16th is walked to.
+    jumps = [np.append(np.arange(n) + np.array([count for count, _ in LAYOUTS])[chosen], n).clip(max=n)]
+    for _ in range(4):
+        jumps.append(jumps[-1][jumps[-1]])
+    walked, at, far = [], 0, jumps.pop()
     while at < n:
-        starts.append(at)
-        at += step[at]
-    starts = np.array(starts, np.int64)
-    selectors = chosen[starts] if n else starts
+        walked.append(at)
+        at = far[at]
+    starts = np.array(walked, np.int64)
+    for jump in reversed(jumps):
+        starts = np.column_stack([starts, jump[starts]]).ravel()
+    starts = starts[starts < n]
+    selectors = chosen[starts]
     words = selectors.astype(np.uint64)
     padded = np.concatenate([ids, np.zeros(60, np.uint64)])
     for selector in np.unique(selectors):
@@ -98,7 +106,7 @@ def _write_runs(vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
         for batch in batches:
             own_ids = batch.column("doc_id").to_pylist()
-            for first, texts in text_runs(batch.column("text").to_pylist()):
+            for first, texts in text_runs(batch.column("text").to_pylist(), RUN_CHARACTERS):
                 for doc_id, ids in zip(own_ids[first:], encoder.encode(texts), strict=False):
                     doc_ids.append(doc_id)
                     held.append(ids + END_ID.to_bytes(4, "little"))
